@@ -1,8 +1,11 @@
 """Column expressions that read typed drink fields out of parsed JSON.
 
-Bodies are parsed once into a VARIANT with ``try_parse_json``; every later step
-navigates that binary value. All expressions are built-in Spark SQL, so they run
-inside whole-stage code generation with no Python in the row path.
+Bodies are parsed once into a VARIANT with ``try_parse_json``. Each record is
+then cast twice in one go: to a struct of doubles and to a struct of strings
+(``try_variant_get`` with a struct target converts every field on its own and
+leaves a field NULL when its value does not convert). Field rules are small
+expressions over those two structs, so the generated code per row stays compact
+and inside whole-stage code generation; no Python runs in the row path.
 
 Two rule sets exist:
 
@@ -11,10 +14,9 @@ Two rule sets exist:
 * **lenient** (change-data-capture feed): a field never refuses; values that do
   not convert become 0.0 for numbers and follow fixed rules for text.
 
-The number-to-text rule matches a Jackson ``asText()``/``writeNumber(double)``:
-integers keep their digits and other numbers print as Java's ``Double.toString``
-(``1.50`` gives ``1.5``, ``1.0`` stays ``1.0``). Spark's double-to-string cast
-prints the same way.
+The number-to-text rule matches Jackson's ``asText()``: integers keep their
+digits and other numbers print as Java's ``Double.toString`` (``1.50`` gives
+``1.5``, ``1.0`` stays ``1.0``). Spark's double-to-string cast prints the same.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cupline.schemas import Field
+
 # Spark setting that lets JSON objects repeat a field name; the last one wins.
 ALLOW_DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
@@ -49,88 +53,99 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, "$['" + name + "']", "variant")
 
 
-def kind(member_value: Column) -> Column:
-    """JSON type of a member: absent, null, string, boolean, integer, bignum, decimal,
-    float, object or array."""
-    s = F.schema_of_variant(member_value)
-    return (
-        F.when(member_value.isNull(), F.lit("absent"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        # Integers too large for a long arrive as DECIMAL(p,0) with p >= 19.
-        .when(s.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.lit("bignum"))
-        .when(s.startswith("DECIMAL"), F.lit("decimal"))
-        .when(s.isin("DOUBLE", "FLOAT"), F.lit("float"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
+def as_struct(v: Column, names: list[str], type_name: str) -> Column:
+    """All named members of an object converted to one type, field by field;
+    a member that is absent or does not convert is NULL."""
+    fields = ", ".join(f"`{n}`: {type_name}" for n in names)
+    return F.try_variant_get(v, "$", f"struct<{fields}>")
 
 
-def _as_double(member_value: Column) -> Column:
-    return F.try_variant_get(member_value, "$", "double")
+# First three letters of schema_of_variant(...) mapped to a JSON kind.
+_KIND_BY_PREFIX = {
+    "VOI": "null",
+    "STR": "string",
+    "BOO": "boolean",
+    "BIG": "integer",
+    "INT": "integer",
+    "SMA": "integer",
+    "TIN": "integer",
+    "DEC": "decimal",
+    "DOU": "float",
+    "FLO": "float",
+    "OBJ": "object",
+    "ARR": "array",
+}
 
 
-def _as_string(member_value: Column) -> Column:
-    return F.try_variant_get(member_value, "$", "string")
+def _kind_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in _KIND_BY_PREFIX.items() for x in kv])
 
 
-def number_text(member_value: Column, k: Column) -> Column:
-    """Text of a JSON number the way Jackson prints it."""
-    return (
-        F.when(k.isin("integer", "bignum"), _as_string(member_value))
-        .otherwise(_as_double(member_value).cast("string"))
+def kind(member_value: Column) -> Column:
+    """JSON kind of a member: absent, null, string, boolean, integer, decimal,
+    float, object, array or other."""
+    prefix = F.substring(F.schema_of_variant(member_value), 1, 3)
+    return F.when(member_value.isNull(), F.lit("absent")).otherwise(
+        F.coalesce(F.element_at(_kind_map(), prefix), F.lit("other"))
     )
 
 
-_NUMERIC = ("integer", "bignum", "decimal", "float")
+def _number_text(member_value: Column, k: Column, as_double: Column, as_string: Column) -> Column:
+    """Text of a JSON number as Jackson prints it. Integers (also those too
+    large for a long, which parse as DECIMAL(p,0) with p >= 19) keep their
+    digits; other numbers print as doubles."""
+    big_integer = F.schema_of_variant(member_value).rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
+    return F.when((k == "integer") | big_integer, as_string).otherwise(as_double.cast("string"))
 
 
-def strict_number(member_value: Column, k: Column) -> tuple[Column, Column]:
+def strict_number(as_double: Column, as_string: Column) -> tuple[Column, Column]:
     """(value, accepted) of a number field under the strict rules.
 
-    JSON numbers are taken; a string is taken when, trimmed, it spells a number
-    (NaN and Infinity included); null or absent give 0.0. Other strings,
-    booleans, objects and arrays refuse the record.
+    ``as_string`` is NULL exactly when the member is absent or JSON null, which
+    gives 0.0. Otherwise the value must convert to a double (a JSON number, or a
+    string that spells one once trimmed, NaN and Infinity included) and must not
+    be a boolean; other strings, booleans, objects and arrays refuse the record.
     """
-    d = _as_double(member_value)
-    value = F.when(k.isin("absent", "null"), F.lit(0.0)).otherwise(d)
-    ok = k.isin("absent", "null") | (k.isin(*_NUMERIC, "string") & d.isNotNull())
+    value = F.when(as_string.isNull(), F.lit(0.0)).otherwise(as_double)
+    ok = as_string.isNull() | (as_double.isNotNull() & ~as_string.isin("true", "false"))
     return value, ok
 
 
-def strict_text(member_value: Column, k: Column) -> tuple[Column, Column]:
+def strict_text(
+    member_value: Column, k: Column, as_double: Column, as_string: Column
+) -> tuple[Column, Column]:
     """(value, accepted) of a text field under the strict rules.
 
     Strings are kept unchanged, numbers become their text, booleans the words
     true/false; null or absent give NULL; objects and arrays refuse the record.
     """
     value = (
-        F.when(k == "string", _as_string(member_value))
-        .when(k.isin(*_NUMERIC), number_text(member_value, k))
-        .when(k == "boolean", _as_string(member_value))
+        F.when(k.isin("decimal", "float"), _number_text(member_value, k, as_double, as_string))
+        .when(k.isin("string", "integer", "boolean"), as_string)
         .otherwise(F.lit(None).cast("string"))
     )
     ok = ~k.isin("object", "array", "other")
     return value, ok
 
 
-def lenient_number(member_value: Column) -> Column:
+def lenient_number(as_double: Column) -> Column:
     """Number field under the lenient rules: numbers, numeric strings (trimmed,
-    NaN included) and booleans (true 1.0, false 0.0) convert; anything else is 0.0."""
-    return F.coalesce(_as_double(member_value), F.lit(0.0))
+    NaN included) and booleans (true 1.0, false 0.0) convert; anything else,
+    null and absent give 0.0."""
+    return F.coalesce(as_double, F.lit(0.0))
 
 
-def lenient_text(member_value: Column, k: Column) -> Column:
+def lenient_text(member_value: Column, k: Column, as_double: Column, as_string: Column) -> Column:
     """Text field under the lenient rules: strings unchanged, numbers as text,
     booleans as words, JSON null as the text 'null', absent as NULL, and objects
     or arrays as the empty string."""
     return (
-        F.when(k == "absent", F.lit(None).cast("string"))
-        .when(k == "null", F.lit("null"))
-        .when(k.isin(*_NUMERIC), number_text(member_value, k))
+        F.when(k == "null", F.lit("null"))
+        .when(k.isin("decimal", "float"), _number_text(member_value, k, as_double, as_string))
         .when(k.isin("object", "array"), F.lit(""))
-        .otherwise(_as_string(member_value))
+        .when(k != "absent", as_string)
     )
+
+
+def field_names(fields: tuple[Field, ...], camel: bool) -> list[str]:
+    return [f.camel if camel else f.column for f in fields]

@@ -14,7 +14,7 @@ type the field refuses).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupline.functions import json_fields as J
@@ -43,48 +43,55 @@ def _allow_duplicate_keys(df: DataFrame) -> None:
     df.sparkSession.conf.set(J.ALLOW_DUPLICATE_KEYS_CONF, "true")
 
 
-def decode_strict(log: DataFrame, fields: tuple[Field, ...] = PRODUCT_FIELDS) -> DataFrame:
+def decode_strict(
+    log: DataFrame, fields: tuple[Field, ...] = PRODUCT_FIELDS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Decode camelCase JSON records strictly.
 
     A record must be one JSON object whose field names all belong to ``fields``
     (exact case). Number fields take JSON numbers or strings spelling a number;
     text fields take strings, numbers (as text) and booleans (as words); null and
     absent give 0.0 or NULL. Any other value type rejects the whole record.
+    Columns named in ``keep`` are carried through unchanged.
     """
     _allow_duplicate_keys(log)
-    allowed = F.array(*[F.lit(f.camel) for f in fields])
-    parsed = log.select(*POSITION_COLUMNS, "value", J.parse(F.col("value")).alias("_v"))
-    members = parsed.select(
-        *POSITION_COLUMNS,
+    pos = [*POSITION_COLUMNS, *keep]
+    names = J.field_names(fields, camel=True)
+    text = [(i, f) for i, f in enumerate(fields) if f.kind == TEXT]
+    v = F.col("_v")
+    parsed = log.select(*pos, "value", J.parse(F.col("value")).alias("_v"))
+    cast = parsed.select(
+        *pos,
         "value",
-        F.col("_v").isNotNull().alias("_json"),
-        J.object_keys(F.col("_v")).alias("_keys"),
-        *[J.member(F.col("_v"), f.camel).alias(f"_m{i}") for i, f in enumerate(fields)],
+        v.isNotNull().alias("_json"),
+        J.object_keys(v).alias("_keys"),
+        J.as_struct(v, names, "double").alias("_d"),
+        J.as_struct(v, names, "string").alias("_s"),
+        *[J.member(v, f.camel).alias(f"_m{i}") for i, f in text],
     )
-    kinds = members.select(
-        *POSITION_COLUMNS,
-        "value",
-        "_json",
-        "_keys",
-        *[F.col(f"_m{i}") for i in range(len(fields))],
-        *[J.kind(F.col(f"_m{i}")).alias(f"_k{i}") for i in range(len(fields))],
+    kinds = cast.select(
+        "*", *[J.kind(F.col(f"_m{i}")).alias(f"_k{i}") for i, _ in text]
     )
     values, oks = [], []
     for i, f in enumerate(fields):
-        conv = J.strict_text if f.kind == TEXT else J.strict_number
-        value, ok = conv(F.col(f"_m{i}"), F.col(f"_k{i}"))
+        d, s = F.col("_d")[f.camel], F.col("_s")[f.camel]
+        if f.kind == TEXT:
+            value, ok = J.strict_text(F.col(f"_m{i}"), F.col(f"_k{i}"), d, s)
+        else:
+            value, ok = J.strict_number(d, s)
         values.append(value.alias(f.column))
         oks.append(ok)
     all_ok = oks[0]
     for ok in oks[1:]:
         all_ok = all_ok & ok
+    allowed = F.array(*[F.lit(n) for n in names])
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.col("_json") | F.col("_keys").isNull(), F.lit("malformed"))
         .when(F.size(F.array_except(F.col("_keys"), allowed)) > 0, F.lit("unknown_field"))
         .when(~all_ok, F.lit("bad_type"))
     )
-    return kinds.select(*POSITION_COLUMNS, "value", reason.alias("reason"), *values)
+    return kinds.select(*pos, "value", reason.alias("reason"), *values)
 
 
 def decode_cdc(log: DataFrame) -> DataFrame:
@@ -98,6 +105,8 @@ def decode_cdc(log: DataFrame) -> DataFrame:
     """
     _allow_duplicate_keys(log)
     fields = PRODUCT_FIELDS
+    names = J.field_names(fields, camel=False)
+    text = [(i, f) for i, f in enumerate(fields) if f.kind == TEXT]
     parsed = log.select(*POSITION_COLUMNS, "value", J.parse(F.col("value")).alias("_v"))
     after = parsed.select(
         *POSITION_COLUMNS,
@@ -105,53 +114,61 @@ def decode_cdc(log: DataFrame) -> DataFrame:
         F.col("_v").isNotNull().alias("_json"),
         F.try_variant_get(F.col("_v"), "$.payload.after", "variant").alias("_after"),
     )
-    members = after.select(
+    a = F.col("_after")
+    cast = after.select(
         *POSITION_COLUMNS,
         "value",
         "_json",
-        F.col("_after").isNotNull().alias("_has_after"),
-        J.is_object(F.col("_after")).alias("after_is_object"),
-        *[J.member(F.col("_after"), f.column).alias(f"_m{i}") for i, f in enumerate(fields)],
-    )
-    kinds = members.select(
-        *POSITION_COLUMNS,
-        "value",
-        "_json",
-        "_has_after",
-        "after_is_object",
-        *[F.col(f"_m{i}") for i in range(len(fields))],
-        *[J.kind(F.col(f"_m{i}")).alias(f"_k{i}") for i, f in enumerate(fields) if f.kind == TEXT],
+        a.isNotNull().alias("_has_after"),
+        J.is_object(a).alias("after_is_object"),
+        J.as_struct(a, names, "double").alias("_d"),
+        J.as_struct(a, [f.column for _, f in text], "string").alias("_s"),
+        *[J.member(a, f.column).alias(f"_m{i}") for i, f in text],
     )
+    kinds = cast.select("*", *[J.kind(F.col(f"_m{i}")).alias(f"_k{i}") for i, _ in text])
+    obj = F.col("after_is_object")
     values = []
     for i, f in enumerate(fields):
-        m = F.col(f"_m{i}")
+        d = F.col("_d")[f.column]
         if f.kind == TEXT:
-            v = F.when(F.col("after_is_object"), J.lenient_text(m, F.col(f"_k{i}")))
+            s = F.col("_s")[f.column]
+            v = F.when(obj, J.lenient_text(F.col(f"_m{i}"), F.col(f"_k{i}"), d, s))
         else:
-            v = F.when(F.col("after_is_object"), J.lenient_number(m)).otherwise(F.lit(0.0))
+            v = F.when(obj, J.lenient_number(d)).otherwise(F.lit(0.0))
         values.append(v.alias(f.column))
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.col("_json"), F.lit("malformed"))
         .when(~F.col("_has_after"), F.lit("missing_after"))
     )
-    return kinds.select(
-        *POSITION_COLUMNS, "value", reason.alias("reason"), "after_is_object", *values
-    )
+    return kinds.select(*POSITION_COLUMNS, "value", reason.alias("reason"), "after_is_object", *values)
 
 
-def decoded(frame: DataFrame, fields: tuple[Field, ...] = PRODUCT_FIELDS) -> DataFrame:
+def select_where(frame: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """``frame.where(condition).select(columns)``, evaluated as a generator.
+
+    The condition of a decode split refers to the parsed JSON many times. A plain
+    filter would be pushed below the decoding projections, with every reference
+    inlined, so each row would be parsed again per reference. A generator that
+    emits zero or one row keeps the split above the decoding, and later filters
+    (calories, milk, key) stop there too: each body is parsed exactly once.
+    """
+    one_or_none = F.array_compact(F.array(F.when(condition, F.struct(*columns))))
+    return frame.select(F.inline(one_or_none))
+
+
+def decoded(
+    frame: DataFrame, fields: tuple[Field, ...] = PRODUCT_FIELDS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Rows that decoded, as position columns plus the typed fields."""
-    return frame.where(F.col("reason").isNull()).select(
-        *POSITION_COLUMNS, *[f.column for f in fields]
-    )
+    cols = [F.col(c) for c in (*keep, *POSITION_COLUMNS, *[f.column for f in fields])]
+    return select_where(frame, F.col("reason").isNull(), cols)
 
 
 def rejected(frame: DataFrame) -> DataFrame:
     """Rows that did not decode, with their reason and the raw text."""
-    return frame.where(F.col("reason").isNotNull()).select(
-        *POSITION_COLUMNS, "reason", F.col("value").alias("raw")
-    )
+    cols = [*[F.col(c) for c in POSITION_COLUMNS], F.col("reason"), F.col("value").alias("raw")]
+    return select_where(frame, F.col("reason").isNotNull(), cols)
 
 
 def ingest_products(log: DataFrame) -> DataFrame:
@@ -173,7 +190,10 @@ def ingest_cdc(log: DataFrame, on_delete: str = ON_DELETE_EMPTY_ROW) -> DataFram
     """
     frame = decode_cdc(log)
     if on_delete == ON_DELETE_DROP:
-        frame = frame.where(F.col("after_is_object") | F.col("reason").isNotNull())
-    elif on_delete != ON_DELETE_EMPTY_ROW:
+        keep = F.col("reason").isNull() & F.col("after_is_object")
+    elif on_delete == ON_DELETE_EMPTY_ROW:
+        keep = F.col("reason").isNull()
+    else:
         raise ValueError(f"on_delete must be {ON_DELETE_EMPTY_ROW!r} or {ON_DELETE_DROP!r}")
-    return decoded(frame, PRODUCT_FIELDS)
+    cols = [F.col(c) for c in (*POSITION_COLUMNS, *[f.column for f in PRODUCT_FIELDS])]
+    return select_where(frame, keep, cols)

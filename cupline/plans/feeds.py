@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from cupline.operators import decode as D
 from cupline.operators.routing import merge_feeds
-from cupline.schemas import POSITION_COLUMNS, PRODUCT_COLUMNS, PRODUCT_FIELDS, spark_type
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cupline.schemas import (
+    POSITION_COLUMNS,
+    PRODUCT_COLUMNS,
+    PRODUCT_FIELDS,
+    record_schema,
+    spark_type,
+)
 from cupline.sources import logs
 
 
@@ -37,10 +45,11 @@ def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_feeds(cdc_rows(spark, tables_dir), direct_rows(spark, tables_dir))
 
 
-def combined_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both decoded feeds in one frame: positions, ``reason``, ``raw`` (the
+def combine(cdc: DataFrame, direct: DataFrame) -> DataFrame:
+    """Both decoded feed frames in one: positions, ``reason``, ``raw`` (the
     undecoded text of rejected rows) and the 15 drink columns (NULL on rejected
-    rows). Writing it once lands the typed table and the quarantine together."""
+    rows). Writing it once lands the typed table and the quarantine together.
+    Works on batch and streaming frames alike."""
 
     def shape(frame: DataFrame) -> DataFrame:
         bad = F.col("reason").isNotNull()
@@ -54,7 +63,11 @@ def combined_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
             ],
         )
 
-    return shape(cdc_frame(spark, tables_dir)).unionByName(shape(direct_frame(spark, tables_dir)))
+    return shape(cdc).unionByName(shape(direct))
+
+
+def combined_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combine(cdc_frame(spark, tables_dir), direct_frame(spark, tables_dir))
 
 
 def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +77,14 @@ def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MERGED_COLUMNS = POSITION_COLUMNS + PRODUCT_COLUMNS
+
+
+def landed_schema() -> StructType:
+    """Schema of a landing: positions, reason, raw text, drink columns, status."""
+    base = record_schema(PRODUCT_FIELDS)
+    head = base.fields[:5]
+    return StructType(
+        [*head, StructField("reason", StringType()), StructField("raw", StringType())]
+        + base.fields[5:]
+        + [StructField("status", StringType())]
+    )

@@ -36,15 +36,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A whole log table, read from the earliest position of every partition."""
+def read_log(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A whole log table, read from the earliest position of every partition.
+
+    Decoding JSON is the costly step, so with ``spread`` a scan that yields
+    fewer splits than the cluster has task slots (a small table in one file or
+    row group) is dealt round-robin over the slots first. Large inputs already
+    have many splits and are left as they are: no shuffle is added for them.
+    """
     df = read_table(spark, tables_dir, name)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def scan_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Raw rows of a log, unchanged: nothing is decoded, filtered or deduplicated."""
-    return read_log(spark, tables_dir, name).select(*LOG_COLUMNS)
+    return read_log(spark, tables_dir, name, spread=False).select(*LOG_COLUMNS)
 
 
 def read_kafka_log(
