@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupline.operators.decode import select_where
 from cupline.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS, spark_type
 
 AUDIT_POSITION = ["topic", "key", "partition", "offset"]
 
 
-def _null_products():
-    return [F.lit(None).cast(spark_type(f)).alias(f.column) for f in PRODUCT_FIELDS]
-
-
 def source_audit(direct_frame: DataFrame, cdc_frame: DataFrame) -> DataFrame:
     """Listing of both input feeds as their consumers print them.
 
@@ -21,16 +18,24 @@ def source_audit(direct_frame: DataFrame, cdc_frame: DataFrame) -> DataFrame:
     change-feed rows appear decoded, or with their raw text when they do not
     decode. Tombstones never appear. ``raw`` is NULL for decoded rows.
     """
-    direct = direct_frame.where(F.col("reason").isNull()).select(
-        *AUDIT_POSITION, F.lit(None).cast("string").alias("raw"), *PRODUCT_COLUMNS
-    )
-    cdc_ok = cdc_frame.where(F.col("reason").isNull()).select(
-        *AUDIT_POSITION, F.lit(None).cast("string").alias("raw"), *PRODUCT_COLUMNS
-    )
-    cdc_bad = cdc_frame.where(F.col("reason").isNotNull() & F.col("value").isNotNull()).select(
-        *AUDIT_POSITION, F.col("value").alias("raw"), *_null_products()
+    no_raw = F.lit(None).cast("string").alias("raw")
+    decoded_cols = [*[F.col(c) for c in AUDIT_POSITION], no_raw, *[F.col(c) for c in PRODUCT_COLUMNS]]
+    direct = select_where(direct_frame, F.col("reason").isNull(), decoded_cols)
+    # Each change-feed row is listed once: decoded, or raw when it does not
+    # decode; only tombstones are left out.
+    cdc = select_where(
+        cdc_frame,
+        F.col("value").isNotNull(),
+        [
+            *[F.col(c) for c in AUDIT_POSITION],
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw"),
+            *[
+                F.when(F.col("reason").isNull(), F.col(f.column)).cast(spark_type(f)).alias(f.column)
+                for f in PRODUCT_FIELDS
+            ],
+        ],
     )
-    return direct.unionByName(cdc_ok).unionByName(cdc_bad)
+    return direct.unionByName(cdc)
 
 
 def route_audit(routed_rows: DataFrame, catalog: DataFrame) -> DataFrame:

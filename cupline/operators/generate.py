@@ -4,10 +4,11 @@ Every draw is a function of (seed, field, row id) only: the first 8 hex digits o
 the MD5 of ``seed:field:id`` as an unsigned 32-bit integer. ``rand(seed)`` would
 depend on how rows fall into partitions; this does not.
 
-The reference generator looks sizes up against capitalised labels while its
-sizes are lower case, so its size factor is always 0: every drink has 0 ml and
-the base nutrition values. ``size_match="exact"`` keeps that behaviour and
-``"ignore_case"`` applies the factors, for tests and load runs.
+The size lookup compares sizes with capitalised labels while the drawn sizes
+are lower case, so with ``size_match="exact"`` the size factor is always 0:
+every drink has 0 ml and the base nutrition values, as the feed's original
+producer writes them. ``"ignore_case"`` applies the factors, for tests and load
+runs.
 """
 
 from __future__ import annotations

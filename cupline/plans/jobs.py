@@ -210,7 +210,7 @@ def drink_names(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def generate_products(spark: SparkSession, tables_dir: str, n: int = 3, seed: int = 0) -> DataFrame:
-    """n random drinks as the reference generator makes them (size factor 0)."""
+    """n random drinks with the exact, case-sensitive size lookup (size factor 0)."""
     names = drink_names(spark, tables_dir)
     return G.generate_products(spark, n, seed, names, size_match=G.SIZE_EXACT)
 
