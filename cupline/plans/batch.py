@@ -176,11 +176,14 @@ def volume_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interval_join_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.interval_join_pairs(feeds.merged(spark, tables_dir))
+    """Pairs of keyed rows with equal key within five minutes (a self-join, so
+    the decoded feed is materialized once and read by both sides)."""
+    return P.interval_join_pairs(feeds.merged_once(spark, tables_dir))
 
 
 def joined_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.joined_products(feeds.merged(spark, tables_dir))
+    """Order projection joined with the volume projection of the same feed."""
+    return P.joined_products(feeds.merged_once(spark, tables_dir))
 
 
 def join_order_volume_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +204,7 @@ def export_products_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_projections_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order, volume and joined rows as the JSON records of their output topics."""
-    merged = feeds.merged(spark, tables_dir)
+    merged = feeds.merged_once(spark, tables_dir)
     orders = P.order_type(merged).select(
         F.lit("order_type").alias("output"), "key", record_json(ORDER_FIELDS).alias("value")
     )

@@ -21,6 +21,7 @@ from cupline.schemas import (
     record_schema,
     spark_type,
 )
+from cupline.session import work_dir
 from cupline.sources import logs
 
 
@@ -45,6 +46,15 @@ def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_feeds(cdc_rows(spark, tables_dir), direct_rows(spark, tables_dir))
 
 
+def merged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged feed decoded once and checkpointed to the shared folder, for
+    queries that read it more than once (both sides of a self-join, or several
+    exports): re-reading typed columns is much cheaper than parsing the JSON
+    again, and the checkpoint is a lineage cut a retried stage restarts from."""
+    work_dir(spark)
+    return merged(spark, tables_dir).checkpoint(eager=True)
+
+
 def combine(cdc: DataFrame, direct: DataFrame) -> DataFrame:
     """Both decoded feed frames in one: positions, ``reason``, ``raw`` (the
     undecoded text of rejected rows) and the 15 drink columns (NULL on rejected

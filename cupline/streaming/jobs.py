@@ -33,7 +33,6 @@ from cupline.functions.encode import double_be8, long_be8, record_json
 from cupline.operators import audit as A
 from cupline.operators import decode as D
 from cupline.operators import metrics as M
-from cupline.operators import projections as P
 from cupline.operators import routing as R
 from cupline.operators.joins import stream_interval_join
 from cupline.plans import batch, feeds, jobs
@@ -243,7 +242,8 @@ def stream_aggregate_changelog(spark: SparkSession, tables_dir: str) -> DataFram
     which is what a compacted changelog topic holds."""
     run = new_stream_run(spark, "stream-changelog")
     run_landing(spark, tables_dir, run)
-    _aggregate_queries(spark, run)
+    for q in _aggregate_queries(spark, run, wait=False):
+        _finish(q)
     count = keyed_table(spark, run.out("high_calorie_count"))
     total = keyed_table(spark, run.out("no_milk_calories"))
     return count.select("key", F.col("changelog").alias("value")).unionByName(
@@ -334,14 +334,21 @@ def stream_order_volume_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_stateful(spark: SparkSession, tables_dir: str, run: StreamRun) -> dict[str, str]:
-    """The five outputs of the aggregate job, kept current from one landing."""
+    """The five outputs of the aggregate job, kept current from one landing.
+
+    The five downstream queries read the same landing and run side by side.
+    """
     run_landing(spark, tables_dir, run)
-    _aggregate_queries(spark, run)
     merged = landed_stream(spark, run)
     keyed = R.keyed_records(merged)
-    _append(jobs._log_records(keyed, ORDER_FIELDS), "order_type", run)
-    _append(jobs._log_records(keyed, VOLUME_FIELDS), "volume_info", run)
-    _joined_query(spark, run)
+    queries = [
+        *_aggregate_queries(spark, run, wait=False),
+        _append(jobs._log_records(keyed, ORDER_FIELDS), "order_type", run, wait=False),
+        _append(jobs._log_records(keyed, VOLUME_FIELDS), "volume_info", run, wait=False),
+        _joined_query(spark, run, wait=False),
+    ]
+    for q in queries:
+        _finish(q)
     return {name: run.out(name) for name in jobs.STATEFUL_OUTPUTS}
 
 
