@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupline.operators.decode import select_where
+from cupline.operators.lookup import join_lookup
 from cupline.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS, spark_type
 
 AUDIT_POSITION = ["topic", "key", "partition", "offset"]
@@ -41,11 +42,10 @@ def source_audit(direct_frame: DataFrame, cdc_frame: DataFrame) -> DataFrame:
 def route_audit(routed_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decoded routed records with the display label of their topic.
 
-    The catalog has one row per topic; Spark broadcasts it when its measured
-    size is under the broadcast threshold and shuffles otherwise.
+    The catalog has one row per topic and is broadcast after a size check.
     """
     labels = catalog.select("topic", "label")
-    return routed_rows.join(labels, "topic", "left").select(
+    return join_lookup(routed_rows, labels, "topic").select(
         "label", *AUDIT_POSITION, *PRODUCT_COLUMNS
     )
 

@@ -24,6 +24,7 @@ from cupline.operators import generate as G
 from cupline.operators import metrics as M
 from cupline.operators import projections as P
 from cupline.operators import routing as R
+from cupline.operators.lookup import join_lookup
 from cupline.plans import feeds
 from cupline.schemas import (
     ORDER_FIELDS,
@@ -129,7 +130,7 @@ def run_routing(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     catalog = logs.read_table(spark, tables_dir, logs.CATALOG_TABLE).select(
         F.col("role").alias("route"), F.col("topic").alias("out_topic")
     )
-    records = _log_records(routed, PRODUCT_FIELDS, ["route"]).join(catalog, "route", "left")
+    records = join_lookup(_log_records(routed, PRODUCT_FIELDS, ["route"]), catalog, "route")
     routes = write_parquet(records, f"{out}/routes", partition_by=["route"], mode="errorifexists")
     return RoutingRun(landed, routes)
 

@@ -34,6 +34,7 @@ from cupline.operators import audit as A
 from cupline.operators import decode as D
 from cupline.operators import metrics as M
 from cupline.operators import routing as R
+from cupline.operators.lookup import join_lookup
 from cupline.operators.joins import stream_interval_join
 from cupline.plans import batch, feeds, jobs
 from cupline.schemas import (
@@ -190,7 +191,7 @@ def _route_query(spark: SparkSession, tables_dir: str, run: StreamRun, trigger=N
     catalog = logs.read_table(spark, tables_dir, logs.CATALOG_TABLE).select(
         F.col("role").alias("route"), F.col("topic").alias("out_topic")
     )
-    records = jobs._log_records(routed, PRODUCT_FIELDS, ["route"]).join(catalog, "route", "left")
+    records = join_lookup(jobs._log_records(routed, PRODUCT_FIELDS, ["route"]), catalog, "route")
     return _append(records, "routes", run, trigger, partition_by=["route"], wait=wait)
 
 
