@@ -10,7 +10,6 @@ make its own under the system temp folder.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -66,12 +65,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local folders can also be listed by Python."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
