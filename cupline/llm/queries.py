@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupline.llm import bpe, decontaminate, host_rules, quality, secrets, toxicity, url_rules
+from cupline.llm import bpe, decontaminate, host_rules, language_model, quality, secrets, toxicity, url_rules
 from cupline.llm.storage import read_table
 
 URL_RULES = [
@@ -65,3 +65,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, by kind and position."""
     return secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under models of the other documents."""
+    return language_model.score(read_table(spark, tables_dir, "documents"))

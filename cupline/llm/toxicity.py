@@ -27,9 +27,10 @@ GRADES = 3
 TRAINING_ROWS = 20_000
 HELD_OUT = 0
 MIN_DOCS = 5  # training documents that must have a word for it to get a weight
+MIN_SIGNAL = 5.0  # standard deviations by which its toxic share must differ from the mean
 MARKER_RATIO = 8.0  # times more frequent in toxic documents
-EPOCHS = 12
-TOXIC_FROM = 0.5  # probability of grade 1 or more
+EPOCHS = 40
+TOXIC_FROM = 0.3  # probability of grade 1 or more
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,8 +71,11 @@ def grades(row: np.ndarray, bucket: np.ndarray, count: np.ndarray, toxic: np.nda
 def fit(row: np.ndarray, bucket: np.ndarray, count: np.ndarray, toxic: np.ndarray) -> OrdinalModel:
     """Gradient descent with a step size per weight, over all cumulative links at once."""
     grade = grades(row, bucket, count, toxic)
-    common = np.bincount(bucket, minlength=BUCKETS) >= MIN_DOCS
-    keep = common[bucket]
+    seen_in = np.bincount(bucket, minlength=BUCKETS)
+    expected = seen_in * toxic.mean() if len(toxic) else seen_in
+    spread = np.sqrt(expected * (1 - toxic.mean()) + 1) if len(toxic) else np.ones(BUCKETS)
+    telling = np.abs(np.bincount(bucket, toxic[row], BUCKETS) - expected) >= MIN_SIGNAL * spread
+    keep = ((seen_in >= MIN_DOCS) & telling)[bucket]
     row, bucket, value = row[keep], bucket[keep], np.log1p(count[keep])
     weights, seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-3)
     above = grade[:, None] > np.arange(GRADES)
@@ -88,10 +92,10 @@ def fit(row: np.ndarray, bucket: np.ndarray, count: np.ndarray, toxic: np.ndarra
             used, place = np.unique(b, return_inverse=True)
             slope = np.bincount(place, error.sum(axis=1)[own] * v, len(used)) / (to - at) + 1e-5 * weights[used]
             seen[used] += slope**2
-            weights[used] -= 0.3 * slope / np.sqrt(seen[used])
+            weights[used] -= 1.0 * slope / np.sqrt(seen[used])
             slope = -error.mean(axis=0)
             moved += slope**2
-            thresholds = np.maximum.accumulate(thresholds - 0.1 * slope / np.sqrt(moved))
+            thresholds = np.maximum.accumulate(thresholds - 0.3 * slope / np.sqrt(moved))
     return OrdinalModel(weights.astype(np.float32), thresholds)
 
 

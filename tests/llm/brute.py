@@ -1,6 +1,7 @@
 """Plain-Python versions of the corpus operators, for comparison on small inputs."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -100,3 +101,14 @@ def without_repeats(docs, width=13):
         gone = {j for i in range(len(w) - width + 1) if first[tuple(w[i : i + width])] < d for j in range(i, i + width)}
         out[d] = (len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone))
     return out
+
+
+def token_scores(docs, held_out):
+    """{doc_id: (n_tokens, n_known, N, base score)} of the single-token model."""
+    tokens = {d: [*re.findall(SPACE, lower(t)), None] for d, t in docs}
+    seen = Counter(t for d, w in tokens.items() if not held_out(d) for t in w)
+    total, norm = sum(seen.values()), math.log10(sum(seen.values()) + 0.5 * (len(seen) + 1))
+    return {
+        d: (len(w), sum(seen[t] > 0 for t in w), total, sum(math.log10(seen[t] + 0.5) - norm for t in w))
+        for d, w in tokens.items()
+    }
