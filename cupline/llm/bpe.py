@@ -219,19 +219,19 @@ class Codec:
         return self.bytes[at[:-1]].tobytes()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, ids: bool = True, digests: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, digests: bool = False, decoded: bool = False) -> DataFrame:
     """Encodes the ``text`` of every row.
 
-    Returns doc_id and n_tokens; with ``ids`` also the token ids (array of int)
-    and the decoded text; with ``digests`` the SHA-256 of the ids as little-endian
-    32-bit integers and of the decoded UTF-8 text. A null text counts as empty.
+    Returns doc_id, n_tokens and ids (array of int), and with ``decoded`` the text
+    that the ids stand for. With ``digests``, ids and text are replaced by the
+    SHA-256 of the ids as little-endian 32-bit integers and of the decoded UTF-8. A null text counts as empty.
     Rows are independent: repeated or null doc_ids give one row each. Other
     columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long"
-    schema += ", ids array<int>, decoded string" if ids else ""
-    schema += ", ids_sha256 string, decoded_sha256 string" if digests else ""
+    schema += ", ids_sha256 string, decoded_sha256 string" if digests else ", ids array<int>"
+    schema += ", decoded string" if decoded and not digests else ""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value)
@@ -241,18 +241,16 @@ def encode_texts(docs: DataFrame, vocabulary: str, ids: bool = True, digests: bo
                 coded = [codec.encode(t.as_py() or "") for t in part["text"]]
                 columns = [part["doc_id"], pa.array([len(c) // 4 for c in coded], pa.int64())]
                 names = ["doc_id", "n_tokens"]
-                if ids:
-                    columns += [
-                        pa.array([np.frombuffer(c, "<i4") for c in coded], pa.list_(pa.int32())),
-                        pa.array([codec.decode(c).decode() for c in coded], pa.string()),
-                    ]
-                    names += ["ids", "decoded"]
                 if digests:
-                    columns += [
-                        pa.array([hashlib.sha256(c).hexdigest() for c in coded], pa.string()),
-                        pa.array([hashlib.sha256(codec.decode(c)).hexdigest() for c in coded], pa.string()),
-                    ]
-                    names += ["ids_sha256", "decoded_sha256"]
+                    for name, of in (("ids_sha256", bytes), ("decoded_sha256", codec.decode)):
+                        columns.append(pa.array([hashlib.sha256(of(c)).hexdigest() for c in coded], pa.string()))
+                        names.append(name)
+                else:
+                    columns.append(pa.array([np.frombuffer(c, "<i4") for c in coded], pa.list_(pa.int32())))
+                    names.append("ids")
+                    if decoded:
+                        columns.append(pa.array([codec.decode(c).decode() for c in coded], pa.string()))
+                        names.append("decoded")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return map_batches(docs.select("doc_id", "text"), run, schema)

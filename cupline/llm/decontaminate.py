@@ -54,15 +54,8 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document row: its words inside benchmark windows and the items they come from.
-
-    Returns doc_id, n_words, n_hit (words inside any occurrence of a window),
-    n_items, items (sorted item ids as text) and contaminated. A null or empty
-    text has no words and is clean; an item without words is ignored; a null
-    item_id marks words but is not listed. Repeated rows and repeated or null
-    doc_ids are judged row by row. Other columns are ignored.
-    """
+def _judged(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The columns of ``contamination`` and the hash of the text."""
     windows = land(benchmark_windows(benchmark), "benchmark-windows")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     elements, hits = [], []
@@ -82,6 +75,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return _verified(texts, marks)
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document row: its words inside benchmark windows and the items they come from.
+
+    Returns doc_id, n_words, n_hit (words inside any occurrence of a window),
+    n_items, items (sorted item ids as text) and contaminated. A null or empty
+    text has no words and is clean; an item without words is ignored; a null
+    item_id marks words but is not listed. Repeated rows and repeated or null
+    doc_ids are judged row by row. Other columns are ignored.
+    """
+    return _judged(docs, benchmark).drop("text_hash")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark window; columns are unchanged."""
+    found = _judged(docs, benchmark).where("contaminated").select("doc_id", "text_hash").distinct()
+    found = small_side(land(found.toDF("bad_id", "bad_hash"), "contaminated"))
+    same = docs["doc_id"].eqNullSafe(found["bad_id"]) & (F.xxhash64(docs["text"]) == found["bad_hash"])
+    return docs.join(found, same, "left_anti")
+
+
 def _candidates(windows: DataFrame, elements: DataFrame, hits: DataFrame) -> DataFrame:
     """Windows that a document may hold, per document, found by each window's rarest shingle."""
     seen = hits.groupBy("shingle").agg(F.count("*").alias("seen"))
@@ -109,11 +122,11 @@ def _verified(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """Compares each candidate window with the document's words and sums up what is left."""
     keyed = marks.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "marks")
     same = texts["doc_id"].eqNullSafe(keyed["id"]) & (texts["text_hash"] == keyed["hash"])
-    rows = texts.join(keyed, same, "left").select("doc_id", "marks", benchmark_words("text").alias("words"))
+    rows = texts.join(keyed, same, "left").select("doc_id", "text_hash", "marks", benchmark_words("text").alias("words"))
     real = F.filter(
         "marks", lambda m: F.array_join(F.slice("words", m["start"] + 1, m["length"]), " ") == m["window"]
     )
-    rows = rows.select("doc_id", F.size("words").alias("n_words"), F.array_sort(F.coalesce(real, F.array())).alias("found"))
+    rows = rows.select("doc_id", "text_hash", F.size("words").alias("n_words"), F.array_sort(F.coalesce(real, F.array())).alias("found"))
     covered = F.aggregate(
         "found",
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
@@ -125,8 +138,8 @@ def _verified(texts: DataFrame, marks: DataFrame) -> DataFrame:
     )
     items = F.sort_array(F.array_distinct(F.flatten(F.transform("found", lambda m: m["items"]))))
     return rows.select(
-        "doc_id", F.col("n_words").cast("long"), covered.cast("long").alias("n_hit"), items.alias("items")
+        "doc_id", "text_hash", F.col("n_words").cast("long"), covered.cast("long").alias("n_hit"), items.alias("items")
     ).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
-        (F.col("n_hit") > 0).alias("contaminated"),
+        (F.col("n_hit") > 0).alias("contaminated"), "text_hash",
     )

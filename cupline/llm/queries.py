@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupline.llm import bpe, decontaminate, host_rules, language_model, quality, secrets, toxicity, url_rules
+from cupline.llm import bpe, decontaminate, host_rules, language_model, ngram_join, quality, secrets, toxicity, url_rules
 from cupline.llm.storage import read_table
 
 URL_RULES = [
@@ -53,7 +53,7 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     vocabulary = bpe.read_vocabulary(bpe.default_vocabulary())
-    return bpe.encode_texts(read_table(spark, tables_dir, "documents"), vocabulary, ids=False, digests=True)
+    return bpe.encode_texts(read_table(spark, tables_dir, "documents"), vocabulary, digests=True)
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +70,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """log10 probability of every document under models of the other documents."""
     return language_model.score(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of each document."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
