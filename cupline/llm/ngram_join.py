@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupline.llm.components import components
@@ -32,6 +32,7 @@ from cupline.llm.words import Words, mix, window_hashes, word_slices
 
 SHINGLE = 5
 RANK_BUCKETS = 1 << 20
+FREQUENT = 16  # times the mean bucket from which a shingle is split over tasks
 _HASH = "__text_hash"  # helper column, dropped again
 
 
@@ -76,8 +77,12 @@ def _lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
 
 
 def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """doc_id, text_hash, size of the set, class of equal sets, and the rarest quarter of the set."""
+    """doc_id, text_hash, size of the set, class of equal sets, and the rarest quarter of the set.
+
+    The first ``n_rare`` shingles of that quarter are not frequent.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    limit = max(1000.0, FREQUENT * float(ranks.mean()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,14 +95,16 @@ def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 order = np.lexsort((hashes, shared.value[_bucket(hashes)], row))
                 place = np.arange(len(row)) - (ends - size)[row]
                 first = place < size[row] // 4 + 1
+                rare = first & (shared.value[_bucket(hashes[order])] < limit)
                 part = batch.slice(words.first_row, words.rows)
                 columns = [
                     part["doc_id"], part["text_hash"], pa.array(size, pa.int64()), pa.array(equal.view(np.int64)),
+                    pa.array(np.bincount(row[rare], minlength=words.rows), pa.int64()),
                     _lists(hashes[order][first], row[first], words.rows),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "size", "class", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "size", "class", "n_rare", "prefix"])
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, size long, class long, prefix array<long>"
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, size long, class long, n_rare long, prefix array<long>"
     return map_batches(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), run, schema)
 
 
@@ -136,19 +143,33 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(_alike(overlap, "size_a", "size_b")).select("a", "b")
 
 
+def _shared_shingles(signed: DataFrame) -> DataFrame:
+    """Prefix shingles that two classes or more have: shingle, class, size, at and hub.
+
+    The hub is the row of the smallest set with that shingle. Rare shingles are
+    shuffled once and looked at side by side. Frequent ones may be in a third of
+    all documents; they are few, so they are summed up before they are joined back.
+    """
+    ones = signed.where("size > 0").select("class", "size", "n_rare", F.posexplode("prefix").alias("at", "shingle"))
+    columns = ["shingle", "class", "size", "at"]
+    rare, frequent = ones.where("at < n_rare").select(columns), ones.where("at >= n_rare").select(columns)
+    hub, low, high = F.min(F.struct("size", "class", "at")), F.min("class"), F.max("class")
+    group = Window.partitionBy("shingle")
+    rare = rare.select(*columns, hub.over(group).alias("hub"), low.over(group).alias("low"), high.over(group).alias("high"))
+    hubs = frequent.groupBy("shingle").agg(hub.alias("hub"), low.alias("low"), high.alias("high"))
+    both = rare.union(frequent.join(hubs, "shingle"))
+    return both.where("low <> high").select(*columns, "hub").distinct()
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, size, root (null without shingles) and smallest doc_id of each row's group."""
     signed = land(_signatures(docs, shingle_ranks(docs)), "shingle-prefixes")
     classes = signed.where("size > 0").groupBy("class").agg(
         F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "text_hash")).alias("one")
     )
-    ones = signed.where("size > 0").select("class", "size", F.posexplode("prefix").alias("at", "shingle"))
-    first = F.min(F.struct("size", "class", "at"))
-    columns = ones.groupBy("shingle").agg(first.alias("hub"), F.max("class").alias("high"), F.min("class").alias("low"))
-    columns = columns.where("low <> high").select("shingle", "hub")
-    matrix = land(ones.join(columns, "shingle").distinct(), "shared-shingles")
+    matrix = land(_shared_shingles(signed), "shared-shingles")
 
-    wanted = matrix.select("class").distinct().join(classes, "class")
+    wanted = small_side(land(matrix.select("class").distinct().join(classes, "class"), "compared-classes"))
     sets = land(_sets(docs, wanted), "shingle-sets")
     stars = matrix.where("class <> hub.class and 4 * hub.size >= 3 * size").select(
         F.col("hub.class").alias("a"), F.col("class").alias("b"), F.col("hub.size").alias("size_a"),
