@@ -33,6 +33,7 @@ from cupline.llm.words import Words, mix, window_hashes, word_slices
 SHINGLE = 5
 RANK_BUCKETS = 1 << 20
 FREQUENT = 16  # times the mean bucket from which a shingle is split over tasks
+_ENTRY = ["shingle", "class", "size", "at"]
 _HASH = "__text_hash"  # helper column, dropped again
 
 
@@ -121,7 +122,8 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     one = wanted.select("class", "one.*").toDF("class", "id", "hash")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     texts = texts.join(one, texts["doc_id"].eqNullSafe(one["id"]) & (texts["text_hash"] == one["hash"]))
-    return map_batches(texts.select("class", "text"), run, "class long, shingles array<long>").dropDuplicates(["class"])
+    texts = texts.select("class", "text").dropDuplicates(["class"])  # a row may be repeated
+    return map_batches(texts, run, "class long, shingles array<long>")
 
 
 def _alike(overlap: Column, a: str, b: str) -> Column:
@@ -137,10 +139,44 @@ def _possible(pairs: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Pairs are narrow, so up to a checked number they go to the sets of ``b``, which
+    then move only once.
+    """
+    pairs = land(pairs.select("a", "b", "size_a", "size_b"), "pairs")
     left, right = (sets.toDF(c, f"set_{c}") for c in "ab")
+    left = left.join(small_side(pairs.select("a").distinct()), "a", "left_semi")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(right, "b").join(left, "a").where(_alike(overlap, "size_a", "size_b")).select("a", "b")
+    both = right.join(small_side(pairs), "b").join(left, "a")
+    return both.where(_alike(overlap, "size_a", "size_b")).select("a", "b").distinct()
+
+
+def _blocks(signed: DataFrame, blocks: int) -> DataFrame:
+    """The rare part of each prefix, dealt into blocks of shingles, one row for each batch and block.
+
+    Entries travel as packed arrays, which takes half the room of a row each.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch["prefix"].flatten().to_numpy().view(np.uint64)
+            sizes = np.diff(batch["prefix"].offsets.to_numpy())
+            row = np.repeat(np.arange(batch.num_rows), sizes)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            rare = np.flatnonzero(at < batch["n_rare"].to_numpy()[row])
+            block = (mix(shingles[rare]) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(block, kind="stable")
+            rare, bounds = rare[order], np.searchsorted(block[order], np.arange(blocks + 1)).astype(np.int32)
+            values = [
+                shingles[rare].view(np.int64), batch["class"].to_numpy()[row[rare]],
+                batch["size"].to_numpy()[row[rare]].astype(np.int32), at[rare].astype(np.int32),
+            ]
+            lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(v)) for v in values]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(blocks, dtype=np.int32)), *lists], ["block", *_ENTRY])
+
+    schema = "block int, shingle array<long>, class array<long>, size array<int>, at array<int>"
+    return map_batches(signed.select("class", "size", "n_rare", "prefix"), run, schema)
 
 
 def _shared_shingles(signed: DataFrame) -> DataFrame:
@@ -150,15 +186,16 @@ def _shared_shingles(signed: DataFrame) -> DataFrame:
     shuffled once and looked at side by side. Frequent ones may be in a third of
     all documents; they are few, so they are summed up before they are joined back.
     """
-    ones = signed.where("size > 0").select("class", "size", "n_rare", F.posexplode("prefix").alias("at", "shingle"))
-    columns = ["shingle", "class", "size", "at"]
-    rare, frequent = ones.where("at < n_rare").select(columns), ones.where("at >= n_rare").select(columns)
+    parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rare = _blocks(signed, 2 * parts).repartition(parts, "block").select("block", F.inline(F.arrays_zip(*_ENTRY)))
+    frequent = signed.select("class", F.col("size").cast("int"), "n_rare", F.posexplode("prefix").alias("at", "shingle"))
+    frequent = frequent.where("at >= n_rare").select(_ENTRY)
     hub, low, high = F.min(F.struct("size", "class", "at")), F.min("class"), F.max("class")
-    group = Window.partitionBy("shingle")
-    rare = rare.select(*columns, hub.over(group).alias("hub"), low.over(group).alias("low"), high.over(group).alias("high"))
+    group = Window.partitionBy("block", "shingle")  # a block lies in one partition already
+    rare = rare.select(*_ENTRY, hub.over(group).alias("hub"), low.over(group).alias("low"), high.over(group).alias("high"))
     hubs = frequent.groupBy("shingle").agg(hub.alias("hub"), low.alias("low"), high.alias("high"))
-    both = rare.union(frequent.join(hubs, "shingle"))
-    return both.where("low <> high").select(*columns, "hub").distinct()
+    both = rare.union(frequent.join(hubs, "shingle").select(*_ENTRY, "hub", "low", "high"))
+    return both.where("low <> high").select(*_ENTRY, "hub").distinct()
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
