@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from cupline.llm.components import components
 from cupline.llm.samples import summed
-from cupline.llm.storage import land, map_batches, small_side
+from cupline.llm.storage import land, landed_for_now, map_batches, small_side
 from cupline.llm.words import Words, mix, window_hashes, word_slices
 
 SHINGLE = 5
 RANK_BUCKETS = 1 << 20
+MAP_BITS = 2048
 FREQUENT = 16  # times the mean bucket from which a shingle is split over tasks
 _ENTRY = ["shingle", "class", "size", "at"]
 _HASH = "__text_hash"  # helper column, dropped again
@@ -110,20 +111,28 @@ def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """class and full shingle set of the wanted classes, from one text of each."""
+    """The wanted classes with their full shingle sets and maps, from one text of each.
+
+    A map has a bit for each of MAP_BITS groups of shingles, set if the text has one of them.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch["text"], lower=True):
                 row, hashes = shingle_sets(words)
                 own = batch["class"].slice(words.first_row, words.rows)
-                yield pa.RecordBatch.from_arrays([own, _lists(hashes, row, words.rows)], ["class", "shingles"])
+                seen = np.zeros((words.rows, MAP_BITS), dtype=bool)
+                seen[row, (hashes % np.uint64(MAP_BITS)).astype(np.int64)] = True
+                maps = pa.array(np.packbits(seen).view(np.int64))
+                maps = pa.ListArray.from_arrays(np.arange(0, len(maps) + 1, MAP_BITS // 64, dtype=np.int32), maps)
+                columns = [own, _lists(hashes, row, words.rows), maps]
+                yield pa.RecordBatch.from_arrays(columns, ["class", "shingles", "map"])
 
     one = wanted.select("class", "one.*").toDF("class", "id", "hash")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     texts = texts.join(one, texts["doc_id"].eqNullSafe(one["id"]) & (texts["text_hash"] == one["hash"]))
     texts = texts.select("class", "text").dropDuplicates(["class"])  # a row may be repeated
-    return map_batches(texts, run, "class long, shingles array<long>")
+    return map_batches(texts, run, "class long, shingles array<long>, map array<long>")
 
 
 def _alike(overlap: Column, a: str, b: str) -> Column:
@@ -141,14 +150,22 @@ def _possible(pairs: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough.
 
-    Pairs are narrow, so up to a checked number they go to the sets of ``b``, which
-    then move only once.
+    Every group of shingles that only one side has takes one from the largest
+    possible overlap. That settles most pairs without their full sets. Pairs are
+    narrow, so up to a checked number they go to the sets of ``b``, which then
+    move only once.
     """
-    pairs = land(pairs.select("a", "b", "size_a", "size_b"), "pairs")
-    left, right = (sets.toDF(c, f"set_{c}") for c in "ab")
-    left = left.join(small_side(pairs.select("a").distinct()), "a", "left_semi")
+    map_a, map_b = (sets.select("class", "map").toDF(c, f"map_{c}") for c in "ab")
+    alone = lambda x, y: F.aggregate(
+        F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda n, bits: n + bits
+    )
+    most = F.least(F.col("size_a") - alone("map_a", "map_b"), F.col("size_b") - alone("map_b", "map_a"))
+    pairs = pairs.select("a", "b", "size_a", "size_b").join(map_b, "b").join(map_a, "a")
+    pairs = land(pairs.where(_alike(most, "size_a", "size_b")).drop("map_a", "map_b"), "pairs")
+    set_a, set_b = (sets.select("class", "shingles").toDF(c, f"set_{c}") for c in "ab")
+    set_a = set_a.join(small_side(pairs.select("a").distinct()), "a", "left_semi")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
-    both = right.join(small_side(pairs), "b").join(left, "a")
+    both = set_b.join(small_side(pairs), "b").join(set_a, "a")
     return both.where(_alike(overlap, "size_a", "size_b")).select("a", "b").distinct()
 
 
@@ -200,12 +217,12 @@ def _shared_shingles(signed: DataFrame) -> DataFrame:
 
 def _grouped(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, size, root (null without shingles) and smallest doc_id of each row's group."""
-    signed = land(_signatures(docs, shingle_ranks(docs)), "shingle-prefixes")
+    with landed_for_now(_signatures(docs, shingle_ranks(docs)), "shingle-prefixes") as prefixes:
+        signed = land(prefixes.drop("prefix", "n_rare"), "shingle-classes")
+        matrix = land(_shared_shingles(prefixes), "shared-shingles")
     classes = signed.where("size > 0").groupBy("class").agg(
         F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "text_hash")).alias("one")
     )
-    matrix = land(_shared_shingles(signed), "shared-shingles")
-
     wanted = small_side(land(matrix.select("class").distinct().join(classes, "class"), "compared-classes"))
     sets = land(_sets(docs, wanted), "shingle-sets")
     stars = matrix.where("class <> hub.class and 4 * hub.size >= 3 * size").select(
