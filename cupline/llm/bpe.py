@@ -24,6 +24,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -219,6 +220,12 @@ class Codec:
         return self.bytes[at[:-1]].tobytes()
 
 
+@lru_cache(maxsize=1)
+def _codec(vocabulary: str) -> Codec:
+    """The codec of this worker process, kept with its caches from task to task."""
+    return Codec(vocabulary)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, digests: bool = False, decoded: bool = False) -> DataFrame:
     """Encodes the ``text`` of every row.
 
@@ -234,7 +241,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, digests: bool = False, decode
     schema += ", decoded string" if decoded and not digests else ""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
