@@ -33,7 +33,7 @@ def long_be8(n: Column) -> Column:
 
 def double_be8(x: Column) -> Column:
     """8-byte big-endian IEEE 754 encoding of a double (canonical NaN)."""
-    bits = F.call_function(
-        "java_method", F.lit("java.lang.Double"), F.lit("doubleToLongBits"), x.cast("double")
-    )
-    return long_be8(bits)
+    # Java methods take no null; a null number has no encoding.
+    number = F.coalesce(x.cast("double"), F.lit(0.0))
+    bits = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToLongBits"), number)
+    return F.when(x.isNotNull(), long_be8(bits))

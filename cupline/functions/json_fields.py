@@ -27,12 +27,20 @@ from pyspark.sql import functions as F
 from cupline.schemas import Field
 
 # Spark setting that lets JSON objects repeat a field name; the last one wins.
+_END_MARK = "end of text"
 ALLOW_DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of a JSON text, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of a JSON text, or NULL when the text is not exactly one JSON value.
+
+    The parser stops after the first complete value. As the first of two array
+    elements the text is read to its end: whatever follows the value breaks the
+    array or displaces the closing mark.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"' + _END_MARK + '"]')))
+    closed = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+    return F.when(closed & ~F.coalesce(F.try_variant_get(pair, "$[2]", "variant").isNotNull(), F.lit(False)), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def object_keys(v: Column) -> Column:

@@ -158,10 +158,17 @@ def select_where(frame: DataFrame, condition: Column, columns: list[Column]) ->
 
 
 def decoded(
-    frame: DataFrame, fields: tuple[Field, ...] = PRODUCT_FIELDS, keep: tuple[str, ...] = ()
+    frame: DataFrame,
+    fields: tuple[Field, ...] = PRODUCT_FIELDS,
+    keep: tuple[str, ...] = (),
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Rows that decoded, as position columns plus the typed fields."""
-    cols = [F.col(c) for c in (*keep, *POSITION_COLUMNS, *[f.column for f in fields])]
+    """Rows that decoded, as position columns plus the typed fields.
+
+    With ``columns`` only these are built; conversions of other fields are left out.
+    """
+    names = (*keep, *(columns or (*POSITION_COLUMNS, *[f.column for f in fields])))
+    cols = [F.col(c) for c in names]
     return select_where(frame, F.col("reason").isNull(), cols)
 
 
@@ -182,11 +189,14 @@ def ingest_records(log: DataFrame, record_type: str) -> DataFrame:
     return decoded(decode_strict(log, fields), fields)
 
 
-def ingest_cdc(log: DataFrame, on_delete: str = ON_DELETE_EMPTY_ROW) -> DataFrame:
+def ingest_cdc(
+    log: DataFrame, on_delete: str = ON_DELETE_EMPTY_ROW, columns: list[str] | None = None
+) -> DataFrame:
     """Typed drink rows of a change feed.
 
     ``on_delete="empty_row"`` (the default) keeps deletes as empty drink rows;
-    ``"drop"`` removes every row whose after image is not a JSON object.
+    ``"drop"`` removes every row whose after image is not a JSON object. With
+    ``columns`` only these are built.
     """
     frame = decode_cdc(log)
     if on_delete == ON_DELETE_DROP:
@@ -195,5 +205,5 @@ def ingest_cdc(log: DataFrame, on_delete: str = ON_DELETE_EMPTY_ROW) -> DataFram
         keep = F.col("reason").isNull()
     else:
         raise ValueError(f"on_delete must be {ON_DELETE_EMPTY_ROW!r} or {ON_DELETE_DROP!r}")
-    cols = [F.col(c) for c in (*POSITION_COLUMNS, *[f.column for f in PRODUCT_FIELDS])]
-    return select_where(frame, keep, cols)
+    names = columns or [*POSITION_COLUMNS, *[f.column for f in PRODUCT_FIELDS]]
+    return select_where(frame, keep, [F.col(c) for c in names])

@@ -106,12 +106,14 @@ def generate_products(
     names: list[str] | None = None,
     size_match: str = SIZE_EXACT,
     num_partitions: int | None = None,
+    first_id: int = 0,
 ) -> DataFrame:
     """n drink records with unique UUID keys. ``names`` is the list of drink
-    names to draw from (it must not be empty)."""
+    names to draw from (it must not be empty). Records are numbered from
+    ``first_id``; other numbers of the same seed give other records."""
     if not names:
         raise ValueError("generate_products needs at least one drink name")
-    ids = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(n)
+    ids = spark.range(first_id, first_id + n, numPartitions=num_partitions)
     rid = F.col("id")
     name_array = F.array(*[F.lit(x) for x in names])
     size_array = F.array(*[F.lit(x) for x in SIZES])

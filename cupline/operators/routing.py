@@ -24,13 +24,15 @@ from cupline.schemas import (
 MERGED_COLUMNS = POSITION_COLUMNS + PRODUCT_COLUMNS
 
 
-def merge_feeds(cdc_rows: DataFrame, direct_rows: DataFrame) -> DataFrame:
+def merge_feeds(
+    cdc_rows: DataFrame, direct_rows: DataFrame, columns: list[str] = MERGED_COLUMNS
+) -> DataFrame:
     """UNION ALL of the decoded change feed and the decoded direct feed.
 
     Duplicates are kept and there is no order between the feeds; ``topic``
     tells the source.
     """
-    return cdc_rows.select(*MERGED_COLUMNS).unionByName(direct_rows.select(*MERGED_COLUMNS))
+    return cdc_rows.select(*columns).unionByName(direct_rows.select(*columns))
 
 
 def is_high_calorie(calories: Column, threshold: float = HIGH_CALORIE_THRESHOLD) -> Column:

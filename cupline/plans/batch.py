@@ -26,6 +26,8 @@ from cupline.schemas import (
 )
 from cupline.sources import logs
 
+CALORIES = ["calories"]
+
 # --- raw scans --------------------------------------------------------------
 
 
@@ -34,9 +36,14 @@ def scan_cdc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.scan_log(spark, tables_dir, logs.CDC_TABLE)
 
 
-def scan_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The direct drink feed as raw text, every row from the earliest position."""
-    return logs.scan_log(spark, tables_dir, logs.DIRECT_TABLE)
+def scan_direct(spark: SparkSession, tables_dir: str, appended: str | None = None) -> DataFrame:
+    """The direct drink feed as raw text, every row from the earliest position.
+
+    ``appended`` is a log folder that ``publish_generated_products`` has written;
+    its records follow those of the table.
+    """
+    feed = logs.scan_log(spark, tables_dir, logs.DIRECT_TABLE)
+    return feed.unionByName(spark.read.parquet(appended)) if appended else feed
 
 
 # --- decoding ---------------------------------------------------------------
@@ -119,19 +126,19 @@ def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_calorie_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.high_calorie_count(feeds.merged(spark, tables_dir))
+    return M.high_calorie_count(feeds.merged(spark, tables_dir, CALORIES))
 
 
 def no_milk_calories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.no_milk_calories(feeds.merged(spark, tables_dir))
+    return M.no_milk_calories(feeds.merged(spark, tables_dir, [*CALORIES, "milk"]))
 
 
 def running_high_calorie_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.running_high_calorie_count(feeds.merged(spark, tables_dir))
+    return M.running_high_calorie_count(feeds.merged(spark, tables_dir, [*POSITION_COLUMNS, *CALORIES]))
 
 
 def running_no_milk_calories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.running_no_milk_calories(feeds.merged(spark, tables_dir))
+    return M.running_no_milk_calories(feeds.merged(spark, tables_dir, [*POSITION_COLUMNS, *CALORIES, "milk"]))
 
 
 def aggregate_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ def aggregate_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both aggregates come from one pass over the merged feed: conditional count
     and sum, then one output row per aggregate that saw a qualifying row.
     """
-    merged = feeds.merged(spark, tables_dir)
+    merged = feeds.merged(spark, tables_dir, [*CALORIES, "milk"])
     high = R.is_high_calorie(F.col("calories"))
     none = F.col("milk") == F.lit(0.0)
     totals = merged.agg(
@@ -178,7 +185,7 @@ def volume_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 def interval_join_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of keyed rows with equal key within five minutes (a self-join, so
     the decoded feed is materialized once and read by both sides)."""
-    return P.interval_join_pairs(feeds.merged_once(spark, tables_dir))
+    return P.interval_join_pairs(feeds.merged_once(spark, tables_dir, POSITION_COLUMNS))
 
 
 def joined_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,18 +41,23 @@ def cdc_rows(spark: SparkSession, tables_dir: str, on_delete: str = D.ON_DELETE_
     return D.ingest_cdc(logs.read_log(spark, tables_dir, logs.CDC_TABLE), on_delete)
 
 
-def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both feeds decoded and merged (UNION ALL); rejected rows are absent."""
-    return merge_feeds(cdc_rows(spark, tables_dir), direct_rows(spark, tables_dir))
+def merged(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Both feeds decoded and merged (UNION ALL); rejected rows are absent.
 
+    With ``columns`` only these are decoded.
+    """
+    cdc = D.ingest_cdc(logs.read_log(spark, tables_dir, logs.CDC_TABLE), columns=columns)
+    direct = D.decoded(direct_frame(spark, tables_dir), columns=columns)
+    return merge_feeds(cdc, direct, columns or MERGED_COLUMNS)
 
-def merged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def merged_once(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The merged feed decoded once and checkpointed to the shared folder, for
     queries that read it more than once (both sides of a self-join, or several
     exports): re-reading typed columns is much cheaper than parsing the JSON
     again, and the checkpoint is a lineage cut a retried stage restarts from."""
     work_dir(spark)
-    return merged(spark, tables_dir).checkpoint(eager=True)
+    return merged(spark, tables_dir, columns).checkpoint(eager=True)
 
 
 def combine(cdc: DataFrame, direct: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from cupline.functions.encode import double_be8, long_be8, record_json
 from cupline.operators import decode as D
@@ -24,9 +25,9 @@ from cupline.operators import generate as G
 from cupline.operators import metrics as M
 from cupline.operators import projections as P
 from cupline.operators import routing as R
-from cupline.operators.lookup import join_lookup
 from cupline.plans import feeds
 from cupline.schemas import (
+    LOG_SCHEMA,
     ORDER_FIELDS,
     POSITION_COLUMNS,
     PRODUCT_COLUMNS,
@@ -55,7 +56,7 @@ def land_feeds(spark: SparkSession, tables_dir: str, path: str) -> str:
 def landed_rows(spark: SparkSession, path: str) -> DataFrame:
     """The merged feed read back from a landing (partition-pruned to decoded rows)."""
     return (
-        spark.read.parquet(path)
+        spark.read.schema(feeds.landed_schema()).parquet(path)
         .where(F.col("status") == DECODED)
         .select(*POSITION_COLUMNS, *PRODUCT_COLUMNS)
     )
@@ -63,12 +64,18 @@ def landed_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def landed_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return (
-        spark.read.parquet(path)
+        spark.read.schema(feeds.landed_schema()).parquet(path)
         .where(F.col("status") == REJECTED)
         .select(*POSITION_COLUMNS, "reason", "raw")
     )
 
 
+_LOG_RECORD = [
+    ("key", StringType()), ("value", StringType()), ("ts", TimestampType()), ("src_topic", StringType()),
+    ("src_partition", IntegerType()), ("src_offset", LongType()), ("route", StringType()),
+]
+
+
 def _log_records(rows: DataFrame, fields, extra: list[str] = ()) -> DataFrame:
     """Output log records keyed by the input key: JSON value, record time and
     the source position of the record."""
@@ -85,7 +92,9 @@ def _log_records(rows: DataFrame, fields, extra: list[str] = ()) -> DataFrame:
 
 def _read_log_records(spark: SparkSession, path: str, fields, keep: tuple[str, ...] = ()):
     """Decode written log records back into typed rows at their source position."""
-    written = spark.read.parquet(path).select(
+    # The schema is given because a run in which every row was rejected writes no file.
+    shape = StructType([StructField(n, t) for n, t in _LOG_RECORD if n != "route" or n in keep])
+    written = spark.read.schema(shape).parquet(path).select(
         *keep,
         "key",
         "value",
@@ -122,15 +131,12 @@ def run_routing(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     route and, above 200 calories, also to the high-calorie route.
 
     Routes are folders ``route=<name>`` of camelCase JSON records keyed by the
-    input key; each record also names its output topic from the catalog.
+    input key.
     """
     out = out_dir or new_run_dir(spark, "route-feeds")
     landed = land_feeds(spark, tables_dir, f"{out}/landed")
     routed = R.route_records(landed_rows(spark, landed))
-    catalog = logs.read_table(spark, tables_dir, logs.CATALOG_TABLE).select(
-        F.col("role").alias("route"), F.col("topic").alias("out_topic")
-    )
-    records = join_lookup(_log_records(routed, PRODUCT_FIELDS, ["route"]), catalog, "route")
+    records = _log_records(routed, PRODUCT_FIELDS, ["route"])
     routes = write_parquet(records, f"{out}/routes", partition_by=["route"], mode="errorifexists")
     return RoutingRun(landed, routes)
 
@@ -142,8 +148,10 @@ def routed_output(spark: SparkSession, run: RoutingRun) -> DataFrame:
 
 
 def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the routing job end to end and return every record it wrote."""
-    return routed_output(spark, run_routing(spark, tables_dir))
+    """Run the routing job end to end and return every record it wrote, typed."""
+    run = run_routing(spark, tables_dir)
+    routed = R.route_records(landed_rows(spark, run.landed))
+    return routed.select("route", *POSITION_COLUMNS, *PRODUCT_COLUMNS)
 
 
 # --- aggregate job -----------------------------------------------------------
@@ -241,16 +249,27 @@ def direct_topic(spark: SparkSession, tables_dir: str) -> str:
 def publish_generated_products(
     spark: SparkSession, tables_dir: str, n: int = 3, seed: int = 0, log_dir: str | None = None
 ) -> DataFrame:
-    """Generate n drinks and append them to the direct feed's log as keyed
-    camelCase JSON; return the appended records."""
+    """Generate n drinks, append them to the direct feed as keyed camelCase JSON
+    and return the appended records.
+
+    The feed's table is read-only, so records go to a log folder of the same shape
+    that ``batch.scan_direct`` reads behind the table. Offsets go on where the feed
+    ends, and records are numbered on from those already in the folder, so calls
+    with the same seed never repeat a key.
+    """
     topic = direct_topic(spark, tables_dir)
-    generated = generate_products(spark, tables_dir, n, seed)
-    records = generated.select(
-        "key",
-        F.lit(topic).alias("topic"),
-        record_json(PRODUCT_FIELDS).alias("value"),
-        F.current_timestamp().alias("ts"),
-    )
     path = log_dir or new_run_dir(spark, "direct-feed-log")
-    write_parquet(records, path, partition_by=["topic"], mode="append")
-    return spark.read.parquet(path).select("key", "topic", "value")
+    feed = logs.read_table(spark, tables_dir, logs.DIRECT_TABLE).select("offset")
+    start, earlier = logs.next_offset(feed), 0
+    if logs.exists(spark, path):
+        known = spark.read.schema(LOG_SCHEMA).parquet(path)
+        earlier, start = known.count(), max(start, logs.next_offset(known))
+    names = drink_names(spark, tables_dir)
+    generated = G.generate_products(spark, n, seed, names, first_id=earlier, num_partitions=1 if n < 10_000 else None)
+    ids = {"partition": F.lit(0), "offset": F.lit(start) + F.monotonically_increasing_id()}
+    records = generated.select("key", record_json(PRODUCT_FIELDS).alias("value")).withColumns(
+        {"topic": F.lit(topic), **ids, "ts": F.current_timestamp()}
+    )
+    write_parquet(records.select([f.name for f in LOG_SCHEMA.fields]), path)
+    appended = spark.read.schema(LOG_SCHEMA).parquet(path).where(F.col("offset") >= start)
+    return appended.select("key", "topic", "value")

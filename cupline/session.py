@@ -44,8 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
     Taken from the session's checkpoint folder or ``spark.checkpoint.dir``; when
-    neither is set, a private temp folder is made and registered as the
-    checkpoint folder (meant for local runs only).
+    neither is set, a local session makes a private temp folder and registers it
+    as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     base = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -54,6 +54,8 @@ def work_dir(spark: SparkSession) -> str:
         if current:
             base = current
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="cupline-work-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s", base)
         sc.setCheckpointDir(base)

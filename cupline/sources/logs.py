@@ -25,6 +25,9 @@ VOLUME_TABLE = "volume_records"
 ROUTED_TABLE = "routed_records"
 CATALOG_TABLE = "topic_catalog"
 
+# Scans with fewer splits than this (and than task slots) are dealt out before parsing.
+SPREAD_BELOW = 32
+
 LOG_COLUMNS = ["key", "topic", "partition", "offset", "ts", "value"]
 
 
@@ -41,15 +44,15 @@ def read_log(spark: SparkSession, tables_dir: str, name: str, spread: bool = Tru
 
     Decoding JSON is the costly step, so with ``spread`` a scan that yields
     fewer splits than the cluster has task slots (a small table in one file or
-    row group) is dealt round-robin over the slots first. Large inputs already
-    have many splits and are left as they are: no shuffle is added for them.
+    row group) is dealt round-robin over the slots first. From SPREAD_BELOW splits
+    on, the input is left as it is on every cluster: no shuffle is added for it.
     """
     df = read_table(spark, tables_dir, name)
     df = df.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
     if spread:
         slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
+        if df.rdd.getNumPartitions() < min(slots, SPREAD_BELOW):
+            df = df.repartition(min(slots, SPREAD_BELOW))
     return df
 
 
@@ -58,6 +61,16 @@ def scan_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_log(spark, tables_dir, name, spread=False).select(*LOG_COLUMNS)
 
 
+def next_offset(log: DataFrame) -> int:
+    """One more than the largest offset of a log; 0 for an empty one."""
+    return (log.agg(F.max("offset")).first()[0] or -1) + 1
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_kafka_log(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -95,16 +108,16 @@ def stream_log(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A log table folder read as a file stream from its first file.
+    """A log table read as a file stream from its first file.
 
-    The folder holds one file per table, so the stream picks the table by a glob
-    on its file name rather than by a one-file path.
+    A table is one Parquet file or a folder of part files. A file stream takes a
+    single file only through a glob, so the last letter of the name is one.
     """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(tables_dir)
+    df = reader.parquet(os.path.join(tables_dir, f"{name}.parque[t]"))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
 
 

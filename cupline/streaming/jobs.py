@@ -34,7 +34,6 @@ from cupline.operators import audit as A
 from cupline.operators import decode as D
 from cupline.operators import metrics as M
 from cupline.operators import routing as R
-from cupline.operators.lookup import join_lookup
 from cupline.operators.joins import stream_interval_join
 from cupline.plans import batch, feeds, jobs
 from cupline.schemas import (
@@ -51,8 +50,9 @@ from cupline.session import new_run_dir
 from cupline.sources import logs
 
 # Join state is kept this long behind the latest record time: twice the bound,
-# so rows up to one bound late still find partners kept for the full window.
-JOIN_WATERMARK = f"{2 * JOIN_BOUND_MS} milliseconds"
+# so rows up to one bound late still find partners kept for the full window. The
+# extra millisecond keeps a row that is exactly that late.
+JOIN_WATERMARK = f"{2 * JOIN_BOUND_MS + 1} milliseconds"
 
 
 @dataclass
@@ -148,10 +148,22 @@ def _append(df: DataFrame, name: str, run: StreamRun, trigger=None, partition_by
 
 
 def _keyed_table_writer(path: str, encode):
+    written: list[str] = []
+
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        out = updates.select("key", "value", encode(F.col("value")).alias("changelog"))
+        spark = updates.sparkSession
+        current = updates.select("key", "value", encode(F.col("value")).alias("changelog"))
         # Overwriting this batch's own folder keeps a replayed batch idempotent.
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        # A batch without qualifying rows has no update and must not replace the value.
+        if current.isEmpty():
+            return
+        current.write.mode("overwrite").parquet(folder)
+        # Each aggregate has one constant key, so the new folder replaces this query's last one.
+        while written and written[-1] != folder:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop())
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        written[:] = [folder]
 
     return write_batch
 
@@ -168,6 +180,8 @@ def _update_aggregate(agg: DataFrame, name: str, run: StreamRun, encode, trigger
 
 def keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """Current value per key of a keyed table: the row of its latest batch."""
+    if not logs.exists(spark, path):  # no row has qualified yet
+        return spark.createDataFrame([], "key string, value double, changelog binary")
     updates = spark.read.parquet(path)
     return updates.groupBy("key").agg(
         F.max_by("value", "batch_id").alias("value"),
@@ -188,10 +202,7 @@ def stream_ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _route_query(spark: SparkSession, tables_dir: str, run: StreamRun, trigger=None, wait=True):
     routed = R.route_records(landed_stream(spark, run))
-    catalog = logs.read_table(spark, tables_dir, logs.CATALOG_TABLE).select(
-        F.col("role").alias("route"), F.col("topic").alias("out_topic")
-    )
-    records = join_lookup(jobs._log_records(routed, PRODUCT_FIELDS, ["route"]), catalog, "route")
+    records = jobs._log_records(routed, PRODUCT_FIELDS, ["route"])
     return _append(records, "routes", run, trigger, partition_by=["route"], wait=wait)
 
 
@@ -405,13 +416,13 @@ def _replay_streams(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return cdc, direct
 
 
-def stage_replay(spark: SparkSession, tables_dir: str, folder: str, files_per_feed: int = 4) -> str:
-    """Lay both feeds out as several files each, one group of log partitions per
-    file, so a file stream replays them over several micro-batches (as a Kafka
-    source would deliver partitions)."""
+def stage_replay(spark: SparkSession, tables_dir: str, folder: str, files_per_feed: int | None = None) -> str:
+    """Lay both feeds out as several files each, one group of messages per
+    file, so a file stream replays them over several micro-batches."""
+    files_per_feed = files_per_feed or max(4, spark.sparkContext.defaultParallelism)
     for name in (logs.CDC_TABLE, logs.DIRECT_TABLE):
         log = logs.read_log(spark, tables_dir, name)
-        log.repartition(files_per_feed, "partition").write.mode("errorifexists").parquet(
+        log.repartition(files_per_feed, "partition", "offset").write.mode("errorifexists").parquet(
             f"{folder}/{name}"
         )
     return folder

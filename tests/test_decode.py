@@ -182,3 +182,10 @@ def test_decoded_plus_rejected_is_input(spark, small_tables):
     assert merged == sum(r["decoded_rows"] for r in rec)
     rejected = batch.rejected_rows(spark, small_tables).count()
     assert rejected == sum(r["rejected_rows"] for r in rec)
+
+
+def test_text_after_an_object_is_malformed(spark):
+    # Made-up bodies: one object, then objects followed by more text.
+    bodies = ['{"calories":1} \n', '{"calories":1}{"calories":2}', '{"calories":1} x', '{"calories":1},{"milk":1}', '{"calories":1}] x']
+    rows = D.decode_strict(make_log(spark, [(str(i), b) for i, b in enumerate(bodies)])).orderBy("key").collect()
+    assert [r["reason"] for r in rows] == [None] + ["malformed"] * 4

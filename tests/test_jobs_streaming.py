@@ -140,3 +140,56 @@ def test_scans_keep_every_row(spark, small_tables, name):
     assert [f.dataType for f in got.schema.fields] == [
         LOG_SCHEMA[c].dataType for c in got.columns
     ]
+
+
+def _part_files(spark, small_tables, folder, names):
+    """The tables as folders of several part files, a few as single files."""
+    for name in os.listdir(small_tables):
+        table = name.removesuffix(".parquet")
+        if table in names:
+            spark.read.parquet(os.path.join(small_tables, name)).repartition(3).write.parquet(os.path.join(folder, name))
+        else:
+            os.symlink(os.path.join(small_tables, name), os.path.join(folder, name))
+    return folder
+
+
+def test_streams_read_every_part_file(spark, small_tables, tmp_path):
+    tables = _part_files(spark, small_tables, str(tmp_path), {"drink_feed", "order_records"})
+    assert _same_rows(stream.stream_ingest_feeds(spark, tables), batch.merge_feeds(spark, small_tables))
+    assert _same_rows(
+        stream.stream_order_volume_join(spark, tables), batch.join_order_volume_logs(spark, small_tables)
+    )
+    assert _same_rows(stream.stream_aggregate_changelog(spark, tables), batch.aggregate_changelog(spark, tables))
+    assert _same_rows(stream.stream_route_audit(spark, tables), batch.route_audit(spark, tables))
+
+
+def _feeds(spark, folder, body):
+    """Both feeds with two rows of one made-up body."""
+    for name in ("drink_feed", "menu_changes"):
+        make_log(spark, [("a", body), ("b", body)]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_only_rejected_rows_give_no_output(spark, tmp_path):
+    tables = _feeds(spark, str(tmp_path), "not json")
+    for result in (
+        jobs.route_feeds(spark, tables), stream.stream_route_feeds(spark, tables),
+        batch.aggregate_changelog(spark, tables), stream.stream_aggregate_changelog(spark, tables),
+    ):
+        assert result.count() == 0
+
+
+def test_aggregate_without_qualifying_row(spark, tmp_path):
+    tables = _feeds(spark, str(tmp_path), '{"calories": 300, "milk": 1}')
+    # Change events need a payload; the direct rows alone count.
+    assert [r["key"] for r in batch.aggregate_changelog(spark, tables).collect()] == ["high_calorie"]
+
+
+def test_published_records_are_appended_once(spark, small_tables, tmp_path):
+    log = str(tmp_path / "log")
+    first = jobs.publish_generated_products(spark, small_tables, log_dir=log).collect()
+    second = jobs.publish_generated_products(spark, small_tables, log_dir=log).collect()
+    keys = [r["key"] for r in first + second]
+    assert len(first) == len(second) == 3 and len(set(keys)) == 6
+    feed = batch.scan_direct(spark, small_tables, appended=log)
+    assert feed.where(feed["key"].isin(keys)).count() == 6
