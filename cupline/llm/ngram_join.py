@@ -52,28 +52,34 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return row[fresh], hashes[fresh]
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
+def bucket_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
-def shingle_ranks(docs: DataFrame) -> np.ndarray:
+def shingle_ranks(docs: DataFrame, sets=shingle_sets, lower: bool = True) -> np.ndarray:
     """How many documents have a shingle, summed by hash bucket over all documents.
 
     It only sets the order of shingles: the result is exact whatever it holds.
+    ``sets`` gives row and hash of each text's distinct shingles.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RANK_BUCKETS, np.int64)
         for batch in batches:
-            for words in word_slices(batch["text"], lower=True):
-                total += np.bincount(_bucket(shingle_sets(words)[1]), minlength=RANK_BUCKETS)
+            for words in word_slices(batch["text"], lower=lower):
+                total += np.bincount(bucket_of(sets(words)[1]), minlength=RANK_BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
     total = summed(map_batches(docs.select("text"), run, "part binary"), "i8")
     return np.zeros(RANK_BUCKETS, np.int64) if total is None else total
 
 
-def _lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+def frequent_from(ranks: np.ndarray) -> float:
+    """The bucket total from which shingles are split over tasks."""
+    return max(1000.0, FREQUENT * float(ranks.mean()))
+
+
+def hash_lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
     bounds = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
 
@@ -84,7 +90,7 @@ def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     The first ``n_rare`` shingles of that quarter are not frequent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    limit = max(1000.0, FREQUENT * float(ranks.mean()))
+    limit = frequent_from(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,15 +100,15 @@ def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 sums = np.r_[np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64)]
                 ends = np.cumsum(size)
                 equal = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64))
-                order = np.lexsort((hashes, shared.value[_bucket(hashes)], row))
+                order = np.lexsort((hashes, shared.value[bucket_of(hashes)], row))
                 place = np.arange(len(row)) - (ends - size)[row]
                 first = place < size[row] // 4 + 1
-                rare = first & (shared.value[_bucket(hashes[order])] < limit)
+                rare = first & (shared.value[bucket_of(hashes[order])] < limit)
                 part = batch.slice(words.first_row, words.rows)
                 columns = [
                     part["doc_id"], part["text_hash"], pa.array(size, pa.int64()), pa.array(equal.view(np.int64)),
                     pa.array(np.bincount(row[rare], minlength=words.rows), pa.int64()),
-                    _lists(hashes[order][first], row[first], words.rows),
+                    hash_lists(hashes[order][first], row[first], words.rows),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "size", "class", "n_rare", "prefix"])
 
@@ -125,7 +131,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 seen[row, (hashes % np.uint64(MAP_BITS)).astype(np.int64)] = True
                 maps = pa.array(np.packbits(seen).view(np.int64))
                 maps = pa.ListArray.from_arrays(np.arange(0, len(maps) + 1, MAP_BITS // 64, dtype=np.int32), maps)
-                columns = [own, _lists(hashes, row, words.rows), maps]
+                columns = [own, hash_lists(hashes, row, words.rows), maps]
                 yield pa.RecordBatch.from_arrays(columns, ["class", "shingles", "map"])
 
     one = wanted.select("class", "one.*").toDF("class", "id", "hash")
@@ -196,7 +202,7 @@ def _blocks(signed: DataFrame, blocks: int) -> DataFrame:
     return map_batches(signed.select("class", "size", "n_rare", "prefix"), run, schema)
 
 
-def _shared_shingles(signed: DataFrame) -> DataFrame:
+def shared_shingles(signed: DataFrame) -> DataFrame:
     """Prefix shingles that two classes or more have: shingle, class, size, at and hub.
 
     The hub is the row of the smallest set with that shingle. Rare shingles are
@@ -219,7 +225,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, size, root (null without shingles) and smallest doc_id of each row's group."""
     with landed_for_now(_signatures(docs, shingle_ranks(docs)), "shingle-prefixes") as prefixes:
         signed = land(prefixes.drop("prefix", "n_rare"), "shingle-classes")
-        matrix = land(_shared_shingles(prefixes), "shared-shingles")
+        matrix = land(shared_shingles(prefixes), "shared-shingles")
     classes = signed.where("size > 0").groupBy("class").agg(
         F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "text_hash")).alias("one")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupline.llm import bpe, decontaminate, host_rules, language_model, ngram_join, quality, secrets, toxicity, url_rules
+from cupline.llm import bpe, decontaminate, host_rules, language_model, ngram_join, quality, repeats, secrets, toxicity, url_rules
 from cupline.llm.storage import read_table
 
 URL_RULES = [
@@ -75,3 +75,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of each document."""
     return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that are left once passages of earlier documents are removed."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), digests=True)
+    return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
