@@ -202,9 +202,12 @@ def _blocks(signed: DataFrame, blocks: int) -> DataFrame:
     return map_batches(signed.select("class", "size", "n_rare", "prefix"), run, schema)
 
 
-def shared_shingles(signed: DataFrame) -> DataFrame:
+def shared_shingles(signed: DataFrame, hubs: bool = True) -> DataFrame:
     """Prefix shingles that two classes or more have: shingle, class, size, at and hub.
 
+    Without ``hubs`` only shingle and class are returned, and every frequent
+    shingle counts as shared.
+
     The hub is the row of the smallest set with that shingle. Rare shingles are
     shuffled once and looked at side by side. Frequent ones may be in a third of
     all documents; they are few, so they are summed up before they are joined back.
@@ -216,8 +219,11 @@ def shared_shingles(signed: DataFrame) -> DataFrame:
     hub, low, high = F.min(F.struct("size", "class", "at")), F.min("class"), F.max("class")
     group = Window.partitionBy("block", "shingle")  # a block lies in one partition already
     rare = rare.select(*_ENTRY, hub.over(group).alias("hub"), low.over(group).alias("low"), high.over(group).alias("high"))
-    hubs = frequent.groupBy("shingle").agg(hub.alias("hub"), low.alias("low"), high.alias("high"))
-    both = rare.union(frequent.join(hubs, "shingle").select(*_ENTRY, "hub", "low", "high"))
+    if not hubs:
+        shared = rare.where("low <> high").select("shingle", "class")
+        return shared.union(frequent.select("shingle", "class")).distinct()
+    first = frequent.groupBy("shingle").agg(hub.alias("hub"), low.alias("low"), high.alias("high"))
+    both = rare.union(frequent.join(first, "shingle").select(*_ENTRY, "hub", "low", "high"))
     return both.where("low <> high").select(*_ENTRY, "hub").distinct()
 
 
@@ -247,8 +253,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
     right = rows.toDF("shingle", "b", "size_b", "at_b", "root_b", "main_b")
     # Pairs inside a group are done. Of two rows outside the main group one order is enough.
     new = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main_b")) | (F.col("a") < F.col("b")))
-    near = (4 * F.col("size_a") >= 3 * F.col("size_b")) & (4 * F.col("size_b") >= 3 * F.col("size_a"))
-    others = left.join(right, "shingle").where(new & near)
+    # The first shingle that two similar sets share leaves enough of both behind it.
+    behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    others = left.join(right, "shingle").where(new & _alike(behind, "size_a", "size_b"))
     ordered = F.col("a") < F.col("b")
     pick = lambda x, y: F.when(ordered, F.col(x)).otherwise(F.col(y)).alias(x)
     names = [("a", "b"), ("b", "a"), ("size_a", "size_b"), ("size_b", "size_a"), ("at_a", "at_b"), ("at_b", "at_a")]

@@ -119,7 +119,7 @@ def remove_repeats(docs: DataFrame, digests: bool = False) -> DataFrame:
     named = texts.where("doc_id is not null")
     ranks = shingle_ranks(named, _seed_sets, lower=False)
     with landed_for_now(_hashes(named, ranks, whole=False), "seeds") as seeds:
-        lists, ids = _listed(shared_shingles(seeds), "shared-seeds")
+        lists, ids = _listed(shared_shingles(seeds, hubs=False), "shared-seeds")
     some = named.join(ids, "doc_id", "left_semi").join(lists, "doc_id")
     with landed_for_now(_hashes(some, ranks, whole=True), "windows") as windows:
         lists, ids = _listed(shared_shingles(windows).where("class > hub.class"), "repeated-windows")

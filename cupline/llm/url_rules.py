@@ -90,14 +90,15 @@ class _Stack:
         fits = []
         for _, paths, lengths in self.frames:
             fits += next(([paths[path[:n]]] for n in lengths if path[:n] in paths), [])
-        return max(fits, key=lambda r: len(r[0]), default=None)
+        return max(reversed(fits), key=lambda r: len(r[0]), default=None)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Verdict of the longest rule that fits each page's url, or ``default``.
 
     ``rules`` has host, path and verdict. A rule fits its host and all subdomains
-    if the url's path starts with the rule's path. Of two verdicts for the same
+    if the url's path starts with the rule's path. Of rules of equal length the one
+    with the longer host counts. Of two verdicts for the same
     host and path, ``block`` counts. A url that is null or has no ``://`` has an
     empty host and path and fits no rule. Returns page_id, host, path, rule (host
     and path of the rule, or null) and verdict for every row of ``pages``;

@@ -51,8 +51,9 @@ def url_rule(url, rules):
     """(host, path, longest rule or None, its verdict or None)"""
     m = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = (lower(m[1]), m[2]) if m else ("", "")
-    fits = [(h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
-    return (host, path, *max(fits, key=lambda r: len(r[0]), default=(None, None)))
+    fits = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
+    best = max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0])), default=None)
+    return (host, path, best and best[0] + best[1], best and best[2])
 
 
 def base_secrets(text):
