@@ -6,7 +6,7 @@ returns a lazy DataFrame. Nothing here collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupline.functions.encode import double_be8, long_be8, record_json
@@ -18,6 +18,7 @@ from cupline.operators import routing as R
 from cupline.plans import feeds
 from cupline.schemas import (
     HIGH_CALORIE_KEY,
+    JOIN_BOUND_MS,
     NO_MILK_CALORIE_KEY,
     ORDER_FIELDS,
     POSITION_COLUMNS,
@@ -241,6 +242,28 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rejection_summary(feeds.rejected(spark, tables_dir))
 
 
+def quarantine_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows and distinct messages per key and reason, to find bad producers."""
+    bad = feeds.rejected(spark, tables_dir)
+    # Counting each message first keeps rows without a key from meeting in one group.
+    each = bad.groupBy("key", "reason", "topic", "partition", "offset").agg(F.count("*").alias("n"))
+    return each.groupBy("key", "reason").agg(F.sum("n").alias("rows"), F.count("*").alias("messages"))
+
+
+def late_row_report(spark: SparkSession, tables_dir: str, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
+    """Rows more than the join bound behind the latest time at a lower offset of their partition."""
+    names = (logs.CDC_TABLE, logs.DIRECT_TABLE, logs.ORDER_TABLE, logs.VOLUME_TABLE)
+    report = None
+    for name in names:
+        rows = logs.read_table(spark, tables_dir, name).select(*POSITION_COLUMNS)
+        earlier = Window.partitionBy("topic", "partition").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("latest_ts", F.max("ts").over(earlier))
+        behind = F.unix_micros("latest_ts") - F.unix_micros("ts")
+        late = rows.where(behind > bound_ms * 1000).withColumn("behind_ms", F.floor(behind / 1000).cast("long"))
+        report = late if report is None else report.unionByName(late)
+    return report
+
+
 def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input feed: rows read, decoded and quarantined (input = decoded + rejected)."""
     return A.reconciliation(feeds.direct_frame(spark, tables_dir)).unionByName(

@@ -193,3 +193,17 @@ def test_published_records_are_appended_once(spark, small_tables, tmp_path):
     assert len(first) == len(second) == 3 and len(set(keys)) == 6
     feed = batch.scan_direct(spark, small_tables, appended=log)
     assert feed.where(feed["key"].isin(keys)).count() == 6
+
+
+def test_quarantine_and_late_rows(spark, small_tables):
+    bad = batch.quarantine_by_key(spark, small_tables)
+    summary = {r["reason"]: r["n"] for r in bad.groupBy("reason").agg({"rows": "sum"}).toDF("reason", "n").collect()}
+    total = batch.feed_reconciliation(spark, small_tables).agg({"rejected_rows": "sum"}).first()[0]
+    assert sum(summary.values()) == total
+    want = 0
+    for name in ("menu_changes", "drink_feed", "order_records", "volume_records"):
+        rows = spark.read.parquet(logs.table_path(small_tables, name)).toPandas().sort_values("offset")
+        for _, part in rows.groupby(["topic", "partition"]):
+            latest = part.groupby("offset")["ts"].max().cummax().shift()
+            want += ((part["offset"].map(latest) - part["ts"]).dt.total_seconds() > 300).sum()
+    assert batch.late_row_report(spark, small_tables).count() == want
