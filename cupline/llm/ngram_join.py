@@ -12,13 +12,16 @@ product in blocks of shingles and leaves out what cannot matter:
   threshold. The rest are compared exactly.
 
 Only links between groups matter for the result. So each class is first compared
-with one likely partner, and the product then skips pairs that are already in
-one group. A large group of near copies costs about one comparison per member.
+with a few likely ones: those next to it in size among the classes that share a
+shingle, and the one that looks most like the text the others were copied from.
+The product then skips pairs that are already in one group. A large group of near
+copies costs a few comparisons per member.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,7 @@ from cupline.llm.words import Words, mix, window_hashes, word_slices
 SHINGLE = 5
 RANK_BUCKETS = 1 << 20
 MAP_BITS = 2048
+LIKELY = 2  # partners of each kind that a class is compared with before the product
 FREQUENT = 16  # times the mean bucket from which a shingle is split over tasks
 _ENTRY = ["shingle", "class", "size", "at"]
 _HASH = "__text_hash"  # helper column, dropped again
@@ -84,10 +88,18 @@ def hash_lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
 
 
+def _maps(row: np.ndarray, hashes: np.ndarray, rows: int) -> pa.Array:
+    seen = np.zeros((rows, MAP_BITS), dtype=bool)
+    seen[row, (hashes % np.uint64(MAP_BITS)).astype(np.int64)] = True
+    bits = pa.array(np.packbits(seen).view(np.int64))
+    return pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, MAP_BITS // 64, dtype=np.int32), bits)
+
+
 def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """doc_id, text_hash, size of the set, class of equal sets, and the rarest quarter of the set.
+    """doc_id, text_hash, size of the set, class of equal sets, map, and the rarest quarter of the set.
 
-    The first ``n_rare`` shingles of that quarter are not frequent.
+    A map has a bit for each of MAP_BITS groups of shingles, set if the text has one
+    of them. The first ``n_rare`` shingles of the quarter are not frequent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     limit = frequent_from(ranks)
@@ -107,38 +119,32 @@ def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 part = batch.slice(words.first_row, words.rows)
                 columns = [
                     part["doc_id"], part["text_hash"], pa.array(size, pa.int64()), pa.array(equal.view(np.int64)),
+                    _maps(row, hashes, words.rows),
                     pa.array(np.bincount(row[rare], minlength=words.rows), pa.int64()),
                     hash_lists(hashes[order][first], row[first], words.rows),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "size", "class", "n_rare", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "size", "class", "map", "n_rare", "prefix"])
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, size long, class long, n_rare long, prefix array<long>"
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, size long, class long"
+    schema += ", map array<long>, n_rare long, prefix array<long>"
     return map_batches(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), run, schema)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted classes with their full shingle sets and maps, from one text of each.
-
-    A map has a bit for each of MAP_BITS groups of shingles, set if the text has one of them.
-    """
+    """The wanted classes with their full shingle sets, from one text of each."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch["text"], lower=True):
                 row, hashes = shingle_sets(words)
                 own = batch["class"].slice(words.first_row, words.rows)
-                seen = np.zeros((words.rows, MAP_BITS), dtype=bool)
-                seen[row, (hashes % np.uint64(MAP_BITS)).astype(np.int64)] = True
-                maps = pa.array(np.packbits(seen).view(np.int64))
-                maps = pa.ListArray.from_arrays(np.arange(0, len(maps) + 1, MAP_BITS // 64, dtype=np.int32), maps)
-                columns = [own, hash_lists(hashes, row, words.rows), maps]
-                yield pa.RecordBatch.from_arrays(columns, ["class", "shingles", "map"])
+                yield pa.RecordBatch.from_arrays([own, hash_lists(hashes, row, words.rows)], ["class", "shingles"])
 
     one = wanted.select("class", "one.*").toDF("class", "id", "hash")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    texts = texts.join(one, texts["doc_id"].eqNullSafe(one["id"]) & (texts["text_hash"] == one["hash"]))
+    texts = texts.join(small_side(one), texts["doc_id"].eqNullSafe(one["id"]) & (texts["text_hash"] == one["hash"]))
     texts = texts.select("class", "text").dropDuplicates(["class"])  # a row may be repeated
-    return map_batches(texts, run, "class long, shingles array<long>, map array<long>")
+    return map_batches(texts, run, "class long, shingles array<long>")
 
 
 def _alike(overlap: Column, a: str, b: str) -> Column:
@@ -153,26 +159,67 @@ def _possible(pairs: DataFrame) -> DataFrame:
     return found.where(_alike(F.col("met") + F.col("rest"), "size_a", "size_b"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough.
+def _neighbours(matrix: DataFrame) -> DataFrame:
+    """Each row of the matrix with the one before it that has the same shingle, in the order of size.
+
+    Rows are sorted as a whole, so a shingle of very many classes spreads over tasks.
+    """
+    order = ["shingle", "size", "class"]
+    parts = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = [np.empty(0, np.int64)] * len(_ENTRY)
+        for batch in batches:
+            shingle, *rest = rows = [np.r_[before, batch[c].to_numpy()] for before, c in zip(last, _ENTRY)]
+            same = shingle[1:] == shingle[:-1]
+            columns = [pa.array(x.astype(np.int64)[part][same]) for x in rest for part in (slice(-1), slice(1, None))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "size_a", "size_b", "at_a", "at_b"])
+            last = [x[-1:] for x in rows]
+
+    rows = matrix.select(_ENTRY).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return map_batches(rows, run, "a long, b long, size_a long, size_b long, at_a long, at_b long")
+
+
+def _originals(matrix: DataFrame) -> DataFrame:
+    """Each row of the matrix with that row of its shingle whose class shares most of its own shingles.
+
+    A copy has shingles of its own wherever it was changed; the text it was made from has none.
+    """
+    shares = matrix.join(matrix.groupBy("class").count(), "class")
+    first = F.max_by(F.struct("class", "size", "at"), F.struct(F.col("count") / F.col("size"), "class"))
+    pairs = matrix.join(shares.groupBy("shingle").agg(first.alias("first")), "shingle").where("class <> first.class")
+    pairs = pairs.select("first.class", "class", "first.size", "size", "first.at", "at")
+    return pairs.toDF("a", "b", "size_a", "size_b", "at_a", "at_b")
+
+
+def _likely(pairs: DataFrame) -> DataFrame:
+    best = Window.partitionBy("b").orderBy(F.desc("met"), "a")
+    return _possible(pairs).withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= LIKELY)
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough, stored.
 
     Every group of shingles that only one side has takes one from the largest
-    possible overlap. That settles most pairs without their full sets. Pairs are
-    narrow, so up to a checked number they go to the sets of ``b``, which then
-    move only once.
+    possible overlap. That settles most pairs by their maps, so few texts are
+    needed for full sets.
     """
-    map_a, map_b = (sets.select("class", "map").toDF(c, f"map_{c}") for c in "ab")
+    both = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     alone = lambda x, y: F.aggregate(
         F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda n, bits: n + bits
     )
     most = F.least(F.col("size_a") - alone("map_a", "map_b"), F.col("size_b") - alone("map_b", "map_a"))
-    pairs = pairs.select("a", "b", "size_a", "size_b").join(map_b, "b").join(map_a, "a")
-    pairs = land(pairs.where(_alike(most, "size_a", "size_b")).drop("map_a", "map_b"), "pairs")
-    set_a, set_b = (sets.select("class", "shingles").toDF(c, f"set_{c}") for c in "ab")
-    set_a = set_a.join(small_side(pairs.select("a").distinct()), "a", "left_semi")
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    both = set_b.join(small_side(pairs), "b").join(set_a, "a")
-    return both.where(_alike(overlap, "size_a", "size_b")).select("a", "b").distinct()
+    with landed_for_now(pairs.select("a", "b", "size_a", "size_b"), "possible-pairs") as pairs:
+        maps = signed.select("class", "map").join(small_side(both(pairs)), "class").dropDuplicates(["class"])
+        with landed_for_now(maps, "maps") as maps:
+            map_a, map_b = (maps.toDF(c, f"map_{c}") for c in "ab")
+            close = pairs.join(map_b, "b").join(map_a, "a").where(_alike(most, "size_a", "size_b"))
+            close = land(close.drop("map_a", "map_b"), "close-pairs")
+    with landed_for_now(_sets(docs, classes.join(both(close), "class")), "shingle-sets") as sets:
+        set_a, set_b = (sets.toDF(c, f"set_{c}") for c in "ab")
+        overlap = F.size(F.array_intersect("set_a", "set_b"))
+        found = close.join(set_b, "b").join(set_a, "a").where(_alike(overlap, "size_a", "size_b"))
+        return land(found.select("a", "b"), "links")
 
 
 def _blocks(signed: DataFrame, blocks: int) -> DataFrame:
@@ -202,29 +249,40 @@ def _blocks(signed: DataFrame, blocks: int) -> DataFrame:
     return map_batches(signed.select("class", "size", "n_rare", "prefix"), run, schema)
 
 
-def shared_shingles(signed: DataFrame, hubs: bool = True) -> DataFrame:
-    """Prefix shingles that two classes or more have: shingle, class, size, at and hub.
+def shared_shingles(signed: DataFrame) -> DataFrame:
+    """Prefix shingles that two classes or more have, and all frequent ones: shingle, class, size and at.
 
-    Without ``hubs`` only shingle and class are returned, and every frequent
-    shingle counts as shared.
-
-    The hub is the row of the smallest set with that shingle. Rare shingles are
-    shuffled once and looked at side by side. Frequent ones may be in a third of
-    all documents; they are few, so they are summed up before they are joined back.
+    Rare shingles are shuffled once and looked at side by side. Frequent ones may be
+    in a third of all documents, so they are never brought together.
     """
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rare = _blocks(signed, 2 * parts).repartition(parts, "block").select("block", F.inline(F.arrays_zip(*_ENTRY)))
-    frequent = signed.select("class", F.col("size").cast("int"), "n_rare", F.posexplode("prefix").alias("at", "shingle"))
-    frequent = frequent.where("at >= n_rare").select(_ENTRY)
-    hub, low, high = F.min(F.struct("size", "class", "at")), F.min("class"), F.max("class")
     group = Window.partitionBy("block", "shingle")  # a block lies in one partition already
-    rare = rare.select(*_ENTRY, hub.over(group).alias("hub"), low.over(group).alias("low"), high.over(group).alias("high"))
-    if not hubs:
-        shared = rare.where("low <> high").select("shingle", "class")
-        return shared.union(frequent.select("shingle", "class")).distinct()
-    first = frequent.groupBy("shingle").agg(hub.alias("hub"), low.alias("low"), high.alias("high"))
-    both = rare.union(frequent.join(first, "shingle").select(*_ENTRY, "hub", "low", "high"))
-    return both.where("low <> high").select(*_ENTRY, "hub").distinct()
+    rare = rare.select(*_ENTRY, F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
+    frequent = signed.select("class", F.col("size").cast("int"), "n_rare", F.posexplode("prefix").alias("at", "shingle"))
+    return rare.where("low <> high").select(_ENTRY).union(frequent.where("at >= n_rare").select(_ENTRY)).distinct()
+
+
+@contextmanager
+def _between_groups(matrix: DataFrame, groups: DataFrame) -> Iterator[DataFrame]:
+    """The product of the matrix with itself, without pairs inside one of the groups."""
+    rows = matrix.join(small_side(groups), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    mains = rows.groupBy("shingle", "root").count().groupBy("shingle").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")
+    )
+    rows = rows.join(mains.where("roots > 1").drop("roots"), "shingle").select(*_ENTRY, "root", "main")
+    with landed_for_now(rows, "open-shingles") as rows:
+        left = rows.where("root <> main").toDF("shingle", "a", "size_a", "at_a", "root_a", "main_a")
+        right = rows.toDF("shingle", "b", "size_b", "at_b", "root_b", "main_b")
+        # Of two rows outside the largest group one order is enough.
+        new = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main_b")) | (F.col("a") < F.col("b")))
+        # The first shingle that two similar sets share leaves enough of both behind it.
+        behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+        others = left.join(right, "shingle").where(new & _alike(behind, "size_a", "size_b"))
+        ordered = F.col("a") < F.col("b")
+        pick = lambda x, y: F.when(ordered, F.col(x)).otherwise(F.col(y)).alias(x)
+        names = [("a", "b"), ("b", "a"), ("size_a", "size_b"), ("size_b", "size_a"), ("at_a", "at_b"), ("at_b", "at_a")]
+        yield _possible(others.select(*(pick(*n) for n in names)))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
@@ -235,33 +293,12 @@ def _grouped(docs: DataFrame) -> DataFrame:
     classes = signed.where("size > 0").groupBy("class").agg(
         F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "text_hash")).alias("one")
     )
-    wanted = small_side(land(matrix.select("class").distinct().join(classes, "class"), "compared-classes"))
-    sets = land(_sets(docs, wanted), "shingle-sets")
-    stars = matrix.where("class <> hub.class and 4 * hub.size >= 3 * size").select(
-        F.col("hub.class").alias("a"), F.col("class").alias("b"), F.col("hub.size").alias("size_a"),
-        F.col("size").alias("size_b"), F.col("hub.at").alias("at_a"), F.col("at").alias("at_b"),
-    )
-    likely = _possible(stars).groupBy("b", "size_b").agg(F.max_by(F.struct("a", "size_a"), F.struct("met", "a")).alias("best"))
-    links = land(_linked(likely.select("b", "size_b", "best.*"), sets), "links")
+    likely = _likely(_neighbours(matrix)).union(_likely(_originals(matrix)))
+    links = _linked(likely, docs, signed, classes)
+    with _between_groups(matrix, components(links).withColumnRenamed("node", "class")) as pairs:
+        links = links.union(_linked(pairs, docs, signed, classes))
 
     groups = components(links).withColumnRenamed("node", "class")
-    rows = matrix.join(small_side(groups), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    rows = land(rows.select("shingle", "class", "size", "at", "root", F.col("hub.class").alias("hub")), "grouped-shingles")
-    hubs = rows.where("class = hub").select("shingle", F.col("root").alias("main"))
-    rows = rows.drop("hub").join(hubs, "shingle")
-    left = rows.where("root <> main").toDF("shingle", "a", "size_a", "at_a", "root_a", "main_a")
-    right = rows.toDF("shingle", "b", "size_b", "at_b", "root_b", "main_b")
-    # Pairs inside a group are done. Of two rows outside the main group one order is enough.
-    new = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main_b")) | (F.col("a") < F.col("b")))
-    # The first shingle that two similar sets share leaves enough of both behind it.
-    behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    others = left.join(right, "shingle").where(new & _alike(behind, "size_a", "size_b"))
-    ordered = F.col("a") < F.col("b")
-    pick = lambda x, y: F.when(ordered, F.col(x)).otherwise(F.col(y)).alias(x)
-    names = [("a", "b"), ("b", "a"), ("size_a", "size_b"), ("size_b", "size_a"), ("at_a", "at_b"), ("at_b", "at_a")]
-    more = _linked(_possible(others.select(*(pick(*n) for n in names))), sets)
-
-    groups = components(links.union(more)).withColumnRenamed("node", "class")
     named = classes.join(groups, "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("smallest").alias("component"))
     named = land(named.join(least, "root").select("class", "root", "component"), "groups")
