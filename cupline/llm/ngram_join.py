@@ -249,18 +249,27 @@ def _blocks(signed: DataFrame, blocks: int) -> DataFrame:
     return map_batches(signed.select("class", "size", "n_rare", "prefix"), run, schema)
 
 
+def rare_rows(signed: DataFrame) -> DataFrame:
+    """The rare part of each prefix as rows, with the lowest and highest class of each shingle."""
+    parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rare = _blocks(signed, 2 * parts).repartition(parts, "block").select("block", F.inline(F.arrays_zip(*_ENTRY)))
+    group = Window.partitionBy("block", "shingle")  # a block lies in one partition already
+    return rare.select(*_ENTRY, F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
+
+
+def frequent_rows(signed: DataFrame) -> DataFrame:
+    """The frequent part of each prefix as rows."""
+    rows = signed.select("class", F.col("size").cast("int"), "n_rare", F.posexplode("prefix").alias("at", "shingle"))
+    return rows.where("at >= n_rare").select(_ENTRY)
+
+
 def shared_shingles(signed: DataFrame) -> DataFrame:
     """Prefix shingles that two classes or more have, and all frequent ones: shingle, class, size and at.
 
     Rare shingles are shuffled once and looked at side by side. Frequent ones may be
     in a third of all documents, so they are never brought together.
     """
-    parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rare = _blocks(signed, 2 * parts).repartition(parts, "block").select("block", F.inline(F.arrays_zip(*_ENTRY)))
-    group = Window.partitionBy("block", "shingle")  # a block lies in one partition already
-    rare = rare.select(*_ENTRY, F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
-    frequent = signed.select("class", F.col("size").cast("int"), "n_rare", F.posexplode("prefix").alias("at", "shingle"))
-    return rare.where("low <> high").select(_ENTRY).union(frequent.where("at >= n_rare").select(_ENTRY)).distinct()
+    return rare_rows(signed).where("low <> high").select(_ENTRY).union(frequent_rows(signed)).distinct()
 
 
 @contextmanager

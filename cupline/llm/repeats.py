@@ -7,8 +7,9 @@ Shuffling every window would move far more than the texts. So each window is
 first named by its seed, the smallest hash of its ``SEED``-word runs. Equal windows
 have equal seeds, and neighbouring windows mostly share one, so there are about
 four times fewer. Only windows whose seed occurs in two documents or more are
-then compared by their own hash. Both steps go through the blocked join of
-``ngram_join``, which splits frequent values over tasks.
+then compared by their own hash. Rare seeds and windows are compared in blocks.
+Windows that very many documents have are few, so they are summed up with their
+first document and sent to all tasks; their occurrences are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupline.llm.ngram_join import bucket_of, frequent_from, hash_lists, shared_shingles, shingle_ranks
+from cupline.llm.ngram_join import bucket_of, frequent_from, frequent_rows, hash_lists, rare_rows, shingle_ranks
 from cupline.llm.storage import land, landed_for_now, map_batches, small_side
 from cupline.llm.words import Words, window_hashes, word_slices
 
 WINDOW = 13
 SEED = 7
+COMMON = 1 << 16  # most windows that are sent to all tasks
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,9 +58,9 @@ def _seed_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hashes(texts: DataFrame, ranks: np.ndarray, whole: bool) -> DataFrame:
-    """Per text its distinct seeds, or with ``whole`` the distinct windows that have a listed seed.
+    """Per text its distinct seeds, or with ``whole`` the distinct windows that have a listed or frequent seed.
 
-    The columns are those that ``shared_shingles`` takes, with the doc_id as class.
+    The columns are those that ``rare_rows`` takes, with the doc_id as class.
     """
     limit = frequent_from(ranks)
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
@@ -71,7 +73,7 @@ def _hashes(texts: DataFrame, ranks: np.ndarray, whole: bool) -> DataFrame:
                 late = shared.value[bucket_of(seeds)] >= limit
                 if whole:
                     listed = batch["listed"].slice(words.first_row, words.rows)
-                    keep = _members(row, seeds, listed, words.rows)
+                    keep = late | _members(row, seeds, listed, words.rows)
                     row, hashes, late = row[keep], hashes[keep], late[keep]
                 order_row, values = _distinct(row, hashes if whole else seeds, late)
                 # A window's seed decides whether it is frequent, so the count per row is taken before.
@@ -98,11 +100,34 @@ def _members(row: np.ndarray, hashes: np.ndarray, listed: pa.Array, rows: int) -
     return found
 
 
-def _listed(shared: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    """The shared hashes of each document as one array, and the ids of these documents."""
-    lists = land(shared.groupBy("class").agg(F.collect_set("shingle").alias("listed")), label)
-    lists = lists.withColumnRenamed("class", "doc_id")
-    return lists, small_side(lists.select("doc_id"))
+def _lists(rows: DataFrame, label: str) -> DataFrame:
+    """The hashes of each document as one array, stored."""
+    return land(rows.groupBy(F.col("class").alias("doc_id")).agg(F.collect_set("shingle").alias("listed")), label)
+
+
+def _common_windows(windows: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Frequent windows that an earlier document has: rows of the less common, and the most common.
+
+    The most common ones come as sorted hashes with the first document of each.
+    Each of them takes more than a COMMON-th of all rows, so there are fewer than COMMON.
+    """
+    total = windows.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    rows = frequent_rows(windows)
+    first = land(rows.groupBy("shingle").agg(F.min("class").alias("first"), F.count("*").alias("n")).where("n > 1"), "first-documents")
+    common = F.col("n") > total / COMMON
+    most = first.where(common).select("shingle", "first").toArrow()
+    hashes, documents = most["shingle"].to_numpy().view(np.uint64), most["first"].to_numpy()
+    order = np.argsort(hashes)
+    less = rows.join(first.where(~common), "shingle").where("class > first").select("shingle", "class")
+    return less, hashes[order], documents[order]
+
+
+def _repeats_common(row: np.ndarray, hashes: np.ndarray, ids: np.ndarray, common: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each hash is a common window that started in a document before its own."""
+    if not len(common):
+        return np.zeros(len(hashes), dtype=bool)
+    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return (common[at] == hashes) & (first[at] < ids[row])
 
 
 def remove_repeats(docs: DataFrame, digests: bool = False) -> DataFrame:
@@ -119,10 +144,16 @@ def remove_repeats(docs: DataFrame, digests: bool = False) -> DataFrame:
     named = texts.where("doc_id is not null")
     ranks = shingle_ranks(named, _seed_sets, lower=False)
     with landed_for_now(_hashes(named, ranks, whole=False), "seeds") as seeds:
-        lists, ids = _listed(shared_shingles(seeds, hubs=False), "shared-seeds")
-    some = named.join(ids, "doc_id", "left_semi").join(lists, "doc_id")
+        lists = _lists(rare_rows(seeds).where("low <> high"), "shared-seeds")
+        often = seeds.where(F.size("prefix") > F.col("n_rare")).select(F.col("class").alias("doc_id"))
+        ids = small_side(land(lists.select("doc_id").union(often).distinct(), "documents-with-shared-seeds"))
+    some = named.join(ids, "doc_id", "left_semi").join(lists, "doc_id", "left")
     with landed_for_now(_hashes(some, ranks, whole=True), "windows") as windows:
-        lists, ids = _listed(shared_shingles(windows).where("class > hub.class"), "repeated-windows")
+        less, *common = _common_windows(windows)
+        rare = rare_rows(windows).where("class > low").select("shingle", "class")
+        lists = _lists(rare.union(less), "repeated-windows")
+    ids = small_side(lists.select("doc_id"))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +161,10 @@ def remove_repeats(docs: DataFrame, digests: bool = False) -> DataFrame:
                 gone = np.zeros(len(words.hashes) + 1, dtype=np.int64)
                 starts, hashes = words.windows(WINDOW)
                 listed = batch["listed"].slice(words.first_row, words.rows)
-                hit = starts[_members(words.row_of_word()[starts], hashes, listed, words.rows)]
+                own_ids = batch["doc_id"].slice(words.first_row, words.rows).fill_null(np.iinfo(np.int64).min).to_numpy()
+                row = words.row_of_word()[starts]
+                hit = _members(row, hashes, listed, words.rows) | _repeats_common(row, hashes, own_ids, *shared.value)
+                hit = starts[hit]
                 np.add.at(gone, hit, 1)
                 np.add.at(gone, hit + WINDOW, -1)
                 stays = np.cumsum(gone)[:-1] == 0
