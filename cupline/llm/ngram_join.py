@@ -185,7 +185,7 @@ def _originals(matrix: DataFrame) -> DataFrame:
 
     A copy has shingles of its own wherever it was changed; the text it was made from has none.
     """
-    shares = matrix.join(matrix.groupBy("class").count(), "class")
+    shares = matrix.join(small_side(land(matrix.groupBy("class").count(), "shared-counts")), "class")
     first = F.max_by(F.struct("class", "size", "at"), F.struct(F.col("count") / F.col("size"), "class"))
     pairs = matrix.join(shares.groupBy("shingle").agg(first.alias("first")), "shingle").where("class <> first.class")
     pairs = pairs.select("first.class", "class", "first.size", "size", "first.at", "at")
@@ -202,7 +202,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, classes: DataF
 
     Every group of shingles that only one side has takes one from the largest
     possible overlap. That settles most pairs by their maps, so few texts are
-    needed for full sets.
+    needed for full sets. Pairs are narrow: up to a checked number they go to the
+    sets of ``b``, which then move only once.
     """
     both = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     alone = lambda x, y: F.aggregate(
@@ -213,12 +214,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, classes: DataF
         maps = signed.select("class", "map").join(small_side(both(pairs)), "class").dropDuplicates(["class"])
         with landed_for_now(maps, "maps") as maps:
             map_a, map_b = (maps.toDF(c, f"map_{c}") for c in "ab")
-            close = pairs.join(map_b, "b").join(map_a, "a").where(_alike(most, "size_a", "size_b"))
+            close = map_b.join(small_side(pairs), "b").join(map_a, "a").where(_alike(most, "size_a", "size_b"))
             close = land(close.drop("map_a", "map_b"), "close-pairs")
     with landed_for_now(_sets(docs, classes.join(both(close), "class")), "shingle-sets") as sets:
         set_a, set_b = (sets.toDF(c, f"set_{c}") for c in "ab")
         overlap = F.size(F.array_intersect("set_a", "set_b"))
-        found = close.join(set_b, "b").join(set_a, "a").where(_alike(overlap, "size_a", "size_b"))
+        found = set_b.join(small_side(close), "b").join(set_a, "a").where(_alike(overlap, "size_a", "size_b"))
         return land(found.select("a", "b"), "links")
 
 
