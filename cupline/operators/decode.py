@@ -44,7 +44,10 @@ def _allow_duplicate_keys(df: DataFrame) -> None:
 
 
 def decode_strict(
-    log: DataFrame, fields: tuple[Field, ...] = PRODUCT_FIELDS, keep: tuple[str, ...] = ()
+    log: DataFrame,
+    fields: tuple[Field, ...] = PRODUCT_FIELDS,
+    keep: tuple[str, ...] = (),
+    ignore_unknown: bool = False,
 ) -> DataFrame:
     """Decode camelCase JSON records strictly.
 
@@ -52,7 +55,8 @@ def decode_strict(
     (exact case). Number fields take JSON numbers or strings spelling a number;
     text fields take strings, numbers (as text) and booleans (as words); null and
     absent give 0.0 or NULL. Any other value type rejects the whole record.
-    Columns named in ``keep`` are carried through unchanged.
+    Columns named in ``keep`` are carried through unchanged. With ``ignore_unknown``
+    other field names are allowed and left out.
     """
     _allow_duplicate_keys(log)
     pos = [*POSITION_COLUMNS, *keep]
@@ -85,16 +89,17 @@ def decode_strict(
     for ok in oks[1:]:
         all_ok = all_ok & ok
     allowed = F.array(*[F.lit(n) for n in names])
+    unknown = F.lit(False) if ignore_unknown else F.size(F.array_except(F.col("_keys"), allowed)) > 0
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.col("_json") | F.col("_keys").isNull(), F.lit("malformed"))
-        .when(F.size(F.array_except(F.col("_keys"), allowed)) > 0, F.lit("unknown_field"))
+        .when(unknown, F.lit("unknown_field"))
         .when(~all_ok, F.lit("bad_type"))
     )
     return kinds.select(*pos, "value", reason.alias("reason"), *values)
 
 
-def decode_cdc(log: DataFrame) -> DataFrame:
+def decode_cdc(log: DataFrame, bare: bool = False, members: dict[str, str] | None = None) -> DataFrame:
     """Decode change-data-capture envelopes leniently from ``payload.after``.
 
     Only the after image is read; ``op``, ``before`` and timestamps are ignored,
@@ -102,23 +107,35 @@ def decode_cdc(log: DataFrame) -> DataFrame:
     delete's null, a scalar or an array) the row is an empty drink: NULL text and
     0.0 numbers. Field names are the snake_case column names, exact case.
     The extra column ``after_is_object`` tells deletes apart.
+
+    With ``bare`` an event without the envelope, whose whole value is the payload,
+    decodes too. ``members`` adds text columns: name and path below the payload.
     """
+    members = members or {}
     _allow_duplicate_keys(log)
     fields = PRODUCT_FIELDS
     names = J.field_names(fields, camel=False)
     text = [(i, f) for i, f in enumerate(fields) if f.kind == TEXT]
     parsed = log.select(*POSITION_COLUMNS, "value", J.parse(F.col("value")).alias("_v"))
+    wrapped = F.try_variant_get("_v", "$.payload.after", "variant")
+
+    def member(path: str, kind: str) -> Column:
+        inside = F.try_variant_get("_v", f"$.payload.{path}", kind)
+        return F.when(wrapped.isNull(), F.try_variant_get("_v", f"$.{path}", kind)).otherwise(inside) if bare else inside
+
     after = parsed.select(
         *POSITION_COLUMNS,
         "value",
         F.col("_v").isNotNull().alias("_json"),
-        F.try_variant_get(F.col("_v"), "$.payload.after", "variant").alias("_after"),
+        member("after", "variant").alias("_after"),
+        *[member(path, "string").alias(name) for name, path in members.items()],
     )
     a = F.col("_after")
     cast = after.select(
         *POSITION_COLUMNS,
         "value",
         "_json",
+        *members,
         a.isNotNull().alias("_has_after"),
         J.is_object(a).alias("after_is_object"),
         J.as_struct(a, names, "double").alias("_d"),
@@ -141,7 +158,7 @@ def decode_cdc(log: DataFrame) -> DataFrame:
         .when(~F.col("_json"), F.lit("malformed"))
         .when(~F.col("_has_after"), F.lit("missing_after"))
     )
-    return kinds.select(*POSITION_COLUMNS, "value", reason.alias("reason"), "after_is_object", *values)
+    return kinds.select(*POSITION_COLUMNS, "value", reason.alias("reason"), "after_is_object", *members, *values)
 
 
 def select_where(frame: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:

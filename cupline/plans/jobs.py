@@ -42,6 +42,13 @@ DECODED = "decoded"
 REJECTED = "rejected"
 
 
+def write_and_read(rows: DataFrame, label: str) -> DataFrame:
+    """Writes a table to a fresh folder and returns it from there."""
+    path = new_run_dir(rows.sparkSession, label)
+    write_parquet(rows, path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # --- landing ---------------------------------------------------------------
 
 

@@ -35,7 +35,7 @@ from cupline.operators import decode as D
 from cupline.operators import metrics as M
 from cupline.operators import routing as R
 from cupline.operators.joins import stream_interval_join
-from cupline.plans import batch, feeds, jobs
+from cupline.plans import feeds, jobs
 from cupline.schemas import (
     JOIN_BOUND_MS,
     ORDER_COLUMNS,
@@ -320,13 +320,6 @@ def stream_joined_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_joined(spark, run.out("joined_products"))
 
 
-def stream_late_join_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joined drinks the batch join finds but the streaming join lost because a
-    row arrived after its partner's join state was dropped (multiset difference)."""
-    streamed = stream_joined_products(spark, tables_dir)
-    return batch.joined_products(spark, tables_dir).exceptAll(streamed)
-
-
 def stream_order_volume_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming join of the order-type and volume-info topics."""
     run = new_stream_run(spark, "stream-order-volume")
