@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupline.plans import batch, feeds
 from cupline.schemas import PRODUCT_COLUMNS
 from cupline.streaming import jobs
 
 DAY_MS = 86_400_000
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def _stage(rows: DataFrame, step_ms: int, in_offset_order: bool, path: str) -> list[int]:
@@ -30,6 +32,18 @@ def _stage(rows: DataFrame, step_ms: int, in_offset_order: bool, path: str) -> l
     return sorted(r["step"] for r in steps.collect())  # as many as the feeds' time span has steps
 
 
+def _join_steps(spark: SparkSession, run: jobs.StreamRun, steps: list[int], schema: StructType) -> None:
+    """Lets the steps arrive one by one and runs the join after each."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(run.root).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(run.out("arrived")))
+    for step in steps:
+        if not files.rename(path(run.out(f"staged/step={step}")), path(run.out(f"arrived/step={step}"))):
+            raise OSError(f"step {step} of the replay could not be moved")
+        arrived = spark.readStream.schema(schema).parquet(run.out("arrived")).select(schema.names)
+        jobs._append(jobs.stream_join_halves(*jobs._watermarked_halves(arrived)), "joined", run)
+
+
 def replay_joined_products(
     spark: SparkSession, tables_dir: str, step_ms: int = DAY_MS, in_offset_order: bool = False
 ) -> DataFrame:
@@ -41,16 +55,13 @@ def replay_joined_products(
     run = jobs.new_stream_run(spark, "replay")
     rows = feeds.merged(spark, tables_dir)
     steps = _stage(rows, step_ms, in_offset_order, run.out("staged"))
-    schema = rows.schema.add("step", "long")
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(run.root).getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(path(run.out("arrived")))
-    for step in steps:
-        if not files.rename(path(run.out(f"staged/step={step}")), path(run.out(f"arrived/step={step}"))):
-            raise OSError(f"step {step} of the replay could not be moved")
-        arrived = spark.readStream.schema(schema).parquet(run.out("arrived")).drop("step")
-        joined = jobs.stream_join_halves(*jobs._watermarked_halves(arrived))
-        jobs._append(joined, "joined", run)
+    # A step's batch moves the watermark for the next one. Batches without rows would double their number.
+    idle = spark.conf.get(IDLE_BATCHES)
+    spark.conf.set(IDLE_BATCHES, "false")
+    try:
+        _join_steps(spark, run, steps, rows.schema)
+    finally:
+        spark.conf.set(IDLE_BATCHES, idle)
     result = "key string, ts timestamp, " + ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in PRODUCT_COLUMNS)
     return spark.read.schema(result).parquet(run.out("joined")) if steps else spark.createDataFrame([], result)
 
