@@ -55,9 +55,10 @@ def replay_joined_products(
     run = jobs.new_stream_run(spark, "replay")
     rows = feeds.merged(spark, tables_dir)
     steps = _stage(rows, step_ms, in_offset_order, run.out("staged"))
-    # A step's batch moves the watermark for the next one. Batches without rows would double their number.
+    # Rows are judged late by the watermark of the batch before, so late rows need a batch
+    # without rows after each step. In time order no row is late and these are left out.
     idle = spark.conf.get(IDLE_BATCHES)
-    spark.conf.set(IDLE_BATCHES, "false")
+    spark.conf.set(IDLE_BATCHES, str(in_offset_order).lower())
     try:
         _join_steps(spark, run, steps, rows.schema)
     finally:
