@@ -1,18 +1,21 @@
 """Scores texts with a smoothed bigram model kept in a log-frequency Bloom filter.
 
-Counting runs over all training documents. Three tables follow from it:
+Counting runs over all training documents and keeps every token and every bigram:
 
 * the count of every token, which stays a distributed table;
-* the vocabulary: tokens with more than ``VOCABULARY_SHARE`` of all tokens. By
-  that definition it has at most 1 / VOCABULARY_SHARE entries, so it is broadcast;
-* bigrams of vocabulary tokens with more than ``BIGRAM_SHARE`` of all tokens, at
-  most 1 / BIGRAM_SHARE. Their counts are quantised on a log scale. A count of
-  level n is stored as n members of a Bloom filter, (bigram, 1) to (bigram, n);
-  asking for one level after the other until one is missing gives it back.
-
-A task scores the vocabulary tokens of its documents by itself. Only the other
-tokens, none of which is frequent, are joined with the table of counts. No
-document and no token gathers in one task.
+* the tokens with more than ``FREQUENT_SHARE`` of all tokens. By that definition
+  there are at most 1 / FREQUENT_SHARE, so they are broadcast as well;
+* the count of every bigram, quantised on a log scale. A count of level n is
+  stored as n members of a Bloom filter, (bigram, 1) to (bigram, n); asking for one
+  level after the other until one is missing gives it back.
+
+The filter grows with the number of bigrams. Where it would outgrow a broadcast,
+it holds the more frequent bigrams, and the levels of the others form a distributed
+table. A bigram has the same level in either place.
+
+A task scores the frequent tokens of its documents by itself. Only the other
+tokens, and bigrams that the filter leaves to the table, are joined, and none of
+these is frequent. No document and no token gathers in one task.
 """
 
 from __future__ import annotations
@@ -32,10 +35,9 @@ from cupline.llm.storage import land, map_batches, ship_library
 from cupline.llm.words import Words, mix, word_slices
 
 HELD_OUT = 1  # fold that is never counted
-VOCABULARY_SHARE = 1e-5
-BIGRAM_SHARE = 1e-7
+FREQUENT_SHARE = 1e-5
+FILTER_BYTES = 3 << 26  # about the largest filter that is broadcast
 LOG_BASE = 1.5  # ratio between neighbouring levels of a count
-SEGMENTS = 64  # parts of the filter, each built by one task
 BITS = 12  # per member
 PROBES = 6
 SMOOTHING = 50.0  # weight of the single-token probability beside the bigram counts
@@ -76,77 +78,125 @@ def _count(texts: DataFrame, keys_of, name: str) -> DataFrame:
     return rows.groupBy(name).agg(F.sum("part").alias("count"))
 
 
-@dataclass
-class CountFilter:
-    """A Bloom filter of (key, level) pairs, in segments of ``size`` bits by key."""
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """A key for each token with the one before it; each text begins after an end token."""
+    before = np.concatenate(([_END], hashes[:-1]))
+    return mix(before * _ODD + hashes)
 
-    bits: np.ndarray
-    size: int
-    least: float  # the count where level 1 begins
 
-    def places(self, keys: np.ndarray, level: np.ndarray | int, probe: int) -> np.ndarray:
-        """The bit, within the key's segment, that one probe of a member looks at."""
-        seed = mix(keys + _ODD * np.asarray(level, np.uint64))
-        return ((seed + np.uint64(probe) * (mix(seed) | np.uint64(1))) % np.uint64(self.size)).astype(np.int64)
+def _places(seed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A bit below ``sizes`` for each seed."""
+    return ((seed >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64)
 
-    def _has(self, keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-        at = self.places(keys, level, probe) + segment_of(keys) * self.size
-        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised count of each key; 0 for keys that are not in the filter."""
-        found = np.zeros(len(keys))
+def _seeds(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes of the members (key, level) begin, and the step to the next probe."""
+    seed = mix(keys + _ODD * np.uint64(level))
+    return seed, mix(seed) | np.uint64(1)
+
+
+@dataclass
+class CountFilter:
+    """A Bloom filter of (key, level) pairs. The first ``width`` bits of a key name its segment."""
+
+    bits: np.ndarray
+    starts: np.ndarray  # first bit of each segment
+    sizes: np.ndarray  # bits in each segment
+    width: int
+    skipped: int  # levels up to this one are not in the filter
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Level of each key's count; 0 for keys that are not in the filter."""
+        found = np.zeros(len(keys), np.int64)
         left, level = np.arange(len(keys)), 0
-        while len(left) and self.size:
+        segment = (keys >> np.uint64(64 - self.width)).astype(np.int64)
+        starts, sizes = self.starts[segment], self.sizes[segment]
+        while len(left):
             level += 1
-            for probe in range(PROBES):
-                left = left[self._has(keys[left], level, probe)]
-            found[left] = level
-        return np.where(found > 0, self.least * LOG_BASE ** (found - 0.5), 0.0)
+            seed, step = _seeds(keys[left], level)
+            for _ in range(PROBES):
+                at = starts[left] + _places(seed, sizes[left])
+                hit = np.flatnonzero(self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+                left, step = left[hit], step[hit]
+                seed = seed[hit] + step
+            found[left] = level + self.skipped
+        return found
 
 
-def segment_of(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys ^ _ODD) >> np.uint64(58)).astype(np.int64)
+def build_filter(texts: DataFrame, total: int) -> tuple[CountFilter, DataFrame | None]:
+    """Counts all bigrams of texts with ``total`` tokens.
 
+    Returns the filter and, if it does not hold them all, a table (key, pair_level) of the others.
+    """
+    width = max(10, (total >> 20).bit_length())
+    # There are at most total / c bigrams with a count of c.
+    skipped = max(0, math.ceil(math.log(max(total, 1) * BITS / 8 / FILTER_BYTES, LOG_BASE)))
 
-def build_filter(counts: DataFrame, least: float) -> CountFilter:
-    """Stores the (key, count) rows with a count of at least ``least``, one task a segment."""
-    level = 1 + F.floor(F.log(F.col("count") / least) / math.log(LOG_BASE) + 1e-9)
-    members = land(counts.where(F.col("count") >= least).select("key", level.cast("long").alias("level")), "ngram-levels")
-    total = members.agg(F.sum("level")).first()[0] or 0
-    shape = CountFilter(np.empty(0, np.uint8), -(-total * BITS // SEGMENTS + 64) // 8 * 8 if total else 0, least)
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sorted keys and their counts, packed in one row for each segment."""
         for batch in batches:
-            segment = pa.array(segment_of(batch["key"].to_numpy().view(np.uint64)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([segment, *batch.columns], ["segment", "key", "level"])
+            parts = [_counted(_pairs(_tokens(words)[0])) for words in word_slices(batch["text"], lower=True)]
+            if parts:
+                keys, counts = _counted(*map(np.concatenate, zip(*parts)))
+                segment = (keys >> np.uint64(64 - width)).astype(np.int32)
+                first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+                edges = np.r_[first, len(keys)]
+                packed = [_packed(keys, edges), _packed(counts.astype(np.uint32), edges)]
+                yield pa.RecordBatch.from_arrays([pa.array(segment[first]), *packed], ["segment", "keys", "counts"])
 
     def fill(table: pa.Table) -> pa.Table:
-        keys, levels = table["key"].to_numpy().view(np.uint64), table["level"].to_numpy()
-        own = np.zeros(shape.size, dtype=np.uint8)
-        for level in range(1, int(levels.max()) + 1):
-            for probe in range(PROBES):
-                own[shape.places(keys[levels >= level], level, probe)] = 1
-        packed = np.packbits(own, bitorder="little").tobytes()
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([packed], pa.binary())})
-
-    parts = map_batches(members, split, "segment int, key long, level long")
-    rows = parts.groupBy("segment").applyInArrow(fill, "segment int, bits binary").collect()  # SEGMENTS rows
-    bits = np.zeros(shape.size * SEGMENTS // 8, dtype=np.uint8).reshape(SEGMENTS, -1)
-    for row in rows:
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits.reshape(-1), shape.size, least)
+        keys, counts = _counted(_unpacked(table["keys"], np.uint64), _unpacked(table["counts"], np.uint32).astype(np.int64))
+        levels = 1 + np.floor(np.log(counts) / math.log(LOG_BASE) + 1e-9).astype(np.int64)
+        rare = levels <= skipped
+        held, own = keys[~rare], levels[~rare] - skipped
+        bits = np.zeros(-(-int(own.sum()) * BITS // 8) * 8 + 8, np.uint8)
+        for level in range(1, int(own.max(initial=0)) + 1):
+            seed, step = _seeds(held[own >= level], level)
+            for _ in range(PROBES):
+                bits[_places(seed, np.uint64(len(bits)))] = 1
+                seed = seed + step
+        values = [np.packbits(bits, bitorder="little"), keys[rare], levels[rare].astype(np.uint8)]
+        columns = [pa.array([v.tobytes()], pa.binary()) for v in values]
+        return pa.Table.from_arrays([table["segment"][:1], *columns], ["segment", "bits", "keys", "levels"])
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, levels in zip(batch["keys"], batch["levels"]):
+                columns = [np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(levels.as_buffer(), np.uint8).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "pair_level"])
+
+    parts = map_batches(texts.select("text"), count, "segment int, keys binary, counts binary")
+    built = parts.groupBy("segment").applyInArrow(fill, "segment int, bits binary, keys binary, levels binary")
+    if skipped:
+        built = land(built, "bigram-levels")
+    found = built.select("segment", "bits").toArrow()  # about FILTER_BYTES at most
+    bits = [np.zeros(1, np.uint8)] * (1 << width)
+    for segment, part in zip(found["segment"].to_pylist(), found["bits"]):
+        bits[segment] = np.frombuffer(part.as_buffer(), np.uint8)
+    sizes = np.array([len(b) * 8 for b in bits])
+    whole = CountFilter(np.concatenate(bits), np.cumsum(sizes) - sizes, sizes.astype(np.uint64), width, skipped)
+    return whole, map_batches(built.select("keys", "levels"), unpack, "key long, pair_level int") if skipped else None
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values between neighbouring edges, as binary values."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(v.as_buffer(), dtype) for v in column])
 
 
 @dataclass
 class Model:
-    """What a task needs: the vocabulary's hashes (sorted) and counts, totals, and the bigrams."""
+    """What a task needs: hashes (sorted) and counts of the frequent tokens, totals, and the bigrams."""
 
     tokens: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
-    bigrams: CountFilter | None = None
+    bigrams: CountFilter
 
     @property
     def norm(self) -> float:
@@ -154,67 +204,58 @@ class Model:
         return math.log10(self.total + 0.5 * (self.distinct + 1))
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each token in the vocabulary; -1 for the others."""
+        """Place of each token among the frequent ones; -1 for the others."""
         if not len(self.tokens):
             return np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
         return np.where(self.tokens[at] == hashes, at, -1)
 
-    def pairs(self, words: Words) -> np.ndarray:
-        """Keys of the neighbouring vocabulary tokens; each text begins after an end token."""
-        hashes, row = _tokens(words)
-        word = self.ids(hashes)
-        before = _before(word, row, self.ids(np.array([_END]))[0])
-        both = (word >= 0) & (before >= 0)
-        return (before[both] * len(self.tokens) + word[both]).astype(np.uint64)
-
-    def parts(self, words: Words) -> tuple[list[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per text: tokens, vocabulary tokens, their summed log10(count + 0.5), and the
-        score without the other tokens' counts. Then row, hash and number of those tokens."""
+    def parts(self, words: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Per text: tokens, frequent tokens, their summed log10(count + 0.5), and the score
+        of those whose bigram is settled. Then the columns REST of what is left to the joins.
+
+        A token's score is log10(pair + SMOOTHING * chance) - log10(count of the token before
+        + SMOOTHING). The tokens before are the text's own tokens in another order, so each
+        token is charged with its own count instead; the sum is the same.
+        """
         hashes, row = _tokens(words)
-        word = self.ids(hashes)
-        before = _before(word, row, self.ids(np.array([_END]))[0])
-        known, context = word >= 0, before >= 0
+        word, pairs = self.ids(hashes), _pairs(hashes)
+        level = self.bigrams.levels(pairs)
+        known = word >= 0
+        open_pair = (level == 0) & (self.bigrams.skipped > 0)
         counts = np.append(self.counts, 0).astype(np.float64)  # the last entry serves id -1
-        single = np.where(known, np.log10(counts[word] + 0.5), 0.0)
-        scores = single - self.norm
-        seen = counts[before[context]] + SMOOTHING
-        scores[context] += np.log10(SMOOTHING / seen)
-        both = np.flatnonzero(known & context)
-        pair = self.bigrams.count((before[both] * len(self.tokens) + word[both]).astype(np.uint64))
-        some = pair > 0
-        at = both[some]
-        chance = SMOOTHING * 10 ** (single[at] - self.norm)
-        scores[at] = np.log10((pair[some] + chance) / (counts[before[at]] + SMOOTHING))
+        single = np.where(known, np.log10(counts + 0.5)[word], 0.0)
+        chance = SMOOTHING * 10 ** (np.log10(counts + 0.5) - self.norm)
+        pair = np.r_[0.0, LOG_BASE ** (np.arange(1, level.max(initial=0) + 1) - 0.5)]
+        settled = known & ~open_pair
+        scores = np.where(settled, np.log10(pair[level] + chance[word]) - np.log10(counts + SMOOTHING)[word], 0.0)
         per_row = lambda values: np.bincount(row, values, words.rows)
-        rest = np.flatnonzero(~known)
-        order = rest[np.lexsort((hashes[rest], row[rest]))]
-        fresh = np.r_[True, (hashes[order][1:] != hashes[order][:-1]) | (row[order][1:] != row[order][:-1])]
-        first = np.flatnonzero(fresh[: len(order)])
-        times = np.diff(np.r_[first, len(order)])
         sums = [per_row(np.ones(len(row))), per_row(known), per_row(single), per_row(scores)]
-        return sums, (row[order[first]], hashes[order[first]], times)
+        rest = np.flatnonzero(~settled)
+        key = np.where(open_pair[rest], pairs[rest], mix(hashes[rest] + _ODD * level[rest].astype(np.uint64)))
+        order = np.lexsort((key, row[rest]))
+        key, rest = key[order], rest[order]
+        fresh = np.r_[True, (key[1:] != key[:-1]) | (row[rest][1:] != row[rest][:-1])]
+        first = np.flatnonzero(fresh[: len(rest)])
+        at = rest[first]
+        # A frequent token brings its count along and is not looked up.
+        token = np.where(known[at], key[first], hashes[at])
+        return sums, [row[at], token, np.diff(np.r_[first, len(rest)]), key[first], level[at], counts[word[at]].astype(np.int64)]
 
 
-def _before(word: np.ndarray, row: np.ndarray, end: int) -> np.ndarray:
-    """The vocabulary id of the token before each one."""
-    out = np.r_[end, word[:-1]][: len(word)]
-    out[np.flatnonzero(np.r_[True, row[1:] != row[:-1]][: len(word)])] = end
-    return out
+REST = ["row", "token", "times", "key", "level", "own_count"]
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The broadcast part of the model, and the stored table of all token counts."""
+def train(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame | None]:
+    """The broadcast part of the model, the stored table of all token counts, and
+    the table of bigrams that the filter does not hold, if any."""
     counts = land(_count(texts, lambda words: _tokens(words)[0], "token"), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("count") > VOCABULARY_SHARE * total).toArrow()
+    frequent = counts.where(F.col("count") > FREQUENT_SHARE * total).toArrow()
     hashes = frequent["token"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    model = Model(hashes[order], frequent["count"].to_numpy()[order], total, distinct)
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    pairs = _count(texts, lambda words: shared.value.pairs(words), "key")
-    model.bigrams = build_filter(pairs, max(1.0, BIGRAM_SHARE * total))
-    return model, counts
+    bigrams, others = build_filter(texts, total)
+    return Model(hashes[order], frequent["count"].to_numpy()[order], total, distinct, bigrams), counts, others
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -228,42 +269,53 @@ def score(docs: DataFrame) -> DataFrame:
     are ignored.
     """
     texts = docs.select("doc_id", "text")
-    model, counts = train(texts.where(fold(F.col("doc_id")) != HELD_OUT))
+    model, counts, others = train(texts.where(fold(F.col("doc_id")) != HELD_OUT))
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sums = ["n_tokens", "n_frequent", "frequent", "partial"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per document with its sums, and one per other token in it."""
+        """One row per document with its sums, and one per token or bigram left to the joins."""
         next_row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for words in word_slices(batch["text"], lower=True):
-                own, (row, token, times) = shared.value.parts(words)
+                own, (row, token, times, key, level, count) = shared.value.parts(words)
                 keys = next_row + np.arange(words.rows)
                 next_row += words.rows
                 ids = batch["doc_id"].slice(words.first_row, words.rows)
-                more = len(row)
+                more, none = len(row), np.zeros(words.rows, np.int64)
+                spread = mix(keys.astype(np.uint64))  # a document's own row meets no token and no bigram
                 columns = [
                     pa.array(np.r_[keys, keys[row]]),
-                    # A document's own row carries a spread-out token that counts zero times.
-                    pa.array(np.r_[mix(keys.astype(np.uint64)), token].view(np.int64)),
-                    pa.array(np.r_[np.zeros(words.rows, np.int64), times]),
+                    pa.array(np.r_[spread, token].view(np.int64)),
+                    pa.array(np.r_[none, times]),
+                    pa.array(np.r_[spread, key].view(np.int64)),
+                    pa.array(np.r_[none, level].astype(np.int32)),
+                    pa.array(np.r_[none, count]),
                     pa.concat_arrays([ids, pa.nulls(more, ids.type)]),
                     *(pa.concat_arrays([pa.array(v, pa.float64()), pa.nulls(more, pa.float64())]) for v in own),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "token", "times", "doc_id", *sums])
-
-    schema = f"row long, token long, times long, doc_id {id_type}, " + ", ".join(f"{s} double" for s in sums)
-    seen = F.coalesce("count", F.lit(0))
+                yield pa.RecordBatch.from_arrays(columns, [*REST, "doc_id", *sums])
+
+    schema = f"row long, token long, times long, key long, level int, own_count long, doc_id {id_type}, "
+    rows = map_batches(texts, run, schema + ", ".join(f"{s} double" for s in sums))
+    level = F.col("level")
+    if others is not None:
+        rows = rows.join(others.hint("shuffle_hash"), "key", "left")
+        level = F.coalesce("pair_level", "level")
+    looked_up = F.col("own_count") == 0
+    seen = F.when(looked_up, F.coalesce("count", F.lit(0))).otherwise(F.col("own_count"))
+    pair = F.when(level > 0, F.pow(F.lit(LOG_BASE), level - 0.5)).otherwise(0.0)
+    chance = SMOOTHING * (seen + 0.5) / 10**model.norm
     rows = (
-        map_batches(texts, run, schema)
-        .join(counts.hint("shuffle_hash"), "token", "left")
+        rows.join(counts.hint("shuffle_hash"), "token", "left")
         .groupBy("row")
         .agg(
             *(F.max(c).alias(c) for c in ["doc_id", *sums]),
-            F.sum(F.col("times") * F.log10(seen + 0.5)).alias("rest"),
-            F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_rest"),
+            F.sum(F.when(looked_up, F.col("times") * F.log10(seen + 0.5)).otherwise(0.0)).alias("rest"),
+            F.sum(F.when(looked_up & (seen > 0), F.col("times")).otherwise(0)).alias("n_rest"),
+            F.sum(F.col("times") * (F.log10(pair + chance) - F.log10(seen + SMOOTHING))).alias("rest_score"),
         )
     )
     n = F.col("n_tokens")
@@ -274,5 +326,5 @@ def score(docs: DataFrame) -> DataFrame:
         (F.col("n_frequent") + F.col("n_rest")).cast("long").alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("frequent") + F.col("rest") - n * model.norm).alias("base_score"),
-        (F.col("partial") + F.col("rest")).alias("score"),
+        (F.col("partial") + F.col("rest_score")).alias("score"),
     )

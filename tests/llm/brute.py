@@ -113,3 +113,18 @@ def token_scores(docs, held_out):
         d: (len(w), sum(seen[t] > 0 for t in w), total, sum(math.log10(seen[t] + 0.5) - norm for t in w))
         for d, w in tokens.items()
     }
+
+
+def bigram_scores(docs, held_out):
+    """{doc_id: score} with every bigram of the training texts, counts rounded to powers of 1.5."""
+    tokens = {d: [None, *re.findall(SPACE, lower(t)), None] for d, t in docs}
+    seen = Counter(t for d, w in tokens.items() if not held_out(d) for t in w[1:])
+    pairs = Counter(p for d, w in tokens.items() if not held_out(d) for p in zip(w, w[1:]))
+    total = sum(seen.values()) + 0.5 * (len(seen) + 1)
+
+    def chance(before, word):
+        count = pairs[before, word]
+        pair = 1.5 ** (math.floor(math.log(count, 1.5) + 1e-9) + 0.5) if count else 0
+        return (pair + 50 * (seen[word] + 0.5) / total) / (seen[before] + 50)
+
+    return {d: sum(math.log10(chance(*p)) for p in zip(w, w[1:])) for d, w in tokens.items()}
