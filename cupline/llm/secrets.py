@@ -5,7 +5,9 @@ Fixed patterns give the kinds ``assign`` (a secret-like name with a value),
 kind, ``novel``, looks at strings near a sensitive word. Each is compressed with
 zstandard, primed with a dictionary of common identifiers and the text around
 the string. Names, paths and words repeat pieces of that dictionary and shrink;
-random keys do not. What still needs nearly its full length is reported.
+random keys do not. What still needs nearly its full length is reported, and so
+are the strings directly after it that do: further lines of a key, or further parts
+of a token. A private key between its BEGIN and END lines is one such string.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ KINDS = ("assign", "access", "hex", "novel")
 MIN_VALUE, MIN_ACCESS, MIN_HEX = 6, 20, 24
 CONTEXT = 200  # characters around a candidate that prime the compressor
 REACH = 60  # characters after a sensitive word in which a candidate may begin
+PIECE = 64  # characters judged at once; in longer ones the compressor gains from the alphabet alone
 NOVELTY = 0.85  # compressed bytes per character from which a string is a secret
 MASK = "[secret]"
 
@@ -37,6 +40,9 @@ _SENSITIVE = ("passw", "passphrase", "secret", "token", "api_key", "apikey", "cr
 _SENSITIVE_WORD = re.compile("|".join(_SENSITIVE), re.ASCII | re.IGNORECASE)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+# What may stand between two parts of one secret: no letters or digits, but escaped line ends.
+_GAP = re.compile(r"(?:\\[nrt]|[\W_])*")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----((?:(?!-----).)*+)-----END ", re.DOTALL)
 # Pieces of names, paths and settings that code and configuration are made of.
 _IDENTIFIERS = (
     "abstract access account action address admin application argument array async authorization base64 bearer "
@@ -79,24 +85,40 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether any piece of a string is incompressible given the text around that piece."""
+    size = -(-(end - start) // -(-(end - start) // PIECE))
+    for at in range(start, end, size):
+        stop = min(at + size, end)
+        if novelty(text[at:stop], text[max(0, at - CONTEXT) : at] + text[stop : stop + CONTEXT]) >= NOVELTY:
+            return True
+    return False
+
+
 def novel_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Incompressible strings near a sensitive word that no fixed pattern covers."""
+    """Private keys, and incompressible strings near a sensitive word that no fixed pattern covers."""
     low = text.lower()
     if not any(word in low for word in _SENSITIVE):
         return []
-    found, done = [], 0
-    taken = sorted(known)
+    found = []
+    for m in _KEY_BLOCK.finditer(text):
+        if _CANDIDATE.search(m[1]):
+            start = m.end(1) - len(m[1].lstrip())
+            found.append((start, start + len(m[1].strip()), "novel"))
+    taken = sorted(known + found)
+    done, secret_end = 0, None
     for word in _SENSITIVE_WORD.finditer(text):
         for m in _CANDIDATE.finditer(text, max(done, word.end())):
             start, end = m.span()
-            if start > word.end() + REACH:
+            follows = secret_end is not None and _GAP.fullmatch(text, secret_end, start)
+            if start > word.end() + REACH and not follows:
                 break
             done = end
-            if not _MIXED.match(m[0]) or any(s < end and start < e for s, e, _ in taken):
-                continue
-            around = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
-            if novelty(m[0], around) >= NOVELTY:
+            if any(s < end and start < e for s, e, _ in taken):
+                secret_end = end
+            elif _MIXED.match(m[0]) and is_novel(text, start, end):
                 found.append((start, end, "novel"))
+                secret_end = end
     return found
 
 
