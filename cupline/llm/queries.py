@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupline.llm import bpe, decontaminate, host_rules, language_model, ngram_join, quality, repeats, secrets, toxicity, url_rules
+from cupline.llm import (
+    bpe, collocations, decontaminate, host_rules, language_model, ngram_join, quality, repeats, secrets, sharding, toxicity, url_rules,
+)
 from cupline.llm.storage import read_table
 
 URL_RULES = [
@@ -81,3 +83,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that are left once passages of earlier documents are removed."""
     cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), digests=True)
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def shard_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document and its slot there; shards are nearly equal in bytes."""
+    dealt = sharding.assign_shards(read_table(spark, tables_dir, "documents"))
+    law, none = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", none)
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

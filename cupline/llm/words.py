@@ -95,12 +95,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def word_slices(texts: pa.Array, lower: bool = False, punctuation: bool = False) -> Iterator[Words]:
+def word_slices(texts: pa.Array, lower: bool = False, punctuation: bool = False, breaks: bytes = b"") -> Iterator[Words]:
     """The words of a string column, slice by slice; a null text has none.
 
     With ``lower``, A-Z count as a-z. With ``punctuation``, runs of ASCII
-    punctuation are words of their own.
+    punctuation are words of their own. The ASCII characters ``breaks`` separate
+    words as white space does.
     """
+    kinds = (_PUNCTUATED if punctuation else _PLAIN).copy()
+    kinds[list(breaks)] = 0
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -113,13 +116,13 @@ def word_slices(texts: pa.Array, lower: bool = False, punctuation: bool = False)
     while row < len(texts):
         stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
         stop = min(max(stop, row + 1), len(texts))
-        yield _words(row, offsets[row : stop + 1] - offsets[row], data[offsets[row] : offsets[stop]], lower, punctuation)
+        yield _words(row, offsets[row : stop + 1] - offsets[row], data[offsets[row] : offsets[stop]], lower, kinds)
         row = stop
 
 
-def _words(first_row: int, offsets: np.ndarray, data: np.ndarray, lower: bool, punctuation: bool) -> Words:
+def _words(first_row: int, offsets: np.ndarray, data: np.ndarray, lower: bool, kinds: np.ndarray) -> Words:
     size = len(data)
-    kind = (_PUNCTUATED if punctuation else _PLAIN)[data]
+    kind = kinds[data]
     border = np.ones(size + 1, dtype=bool)
     np.not_equal(kind[1:], kind[:-1], out=border[1:-1])
     border[offsets] = True  # a word ends where its text ends
