@@ -26,21 +26,27 @@ from pyspark.sql import functions as F
 
 from cupline.schemas import Field
 
-# Spark setting that lets JSON objects repeat a field name; the last one wins.
 _END_MARK = "end of text"
+# Spark setting that lets JSON objects repeat a field name; the last one wins.
 ALLOW_DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of a JSON text, or NULL when the text is not exactly one JSON value.
+    """VARIANT of the JSON value that a text begins with, or NULL; text after it is ignored."""
+    return F.try_parse_json(value)
+
+
+def parse_whole(value: Column) -> Column:
+    """VARIANT array whose first element is the JSON value of a text, or NULL when the
+    text is not exactly one JSON value.
 
-    The parser stops after the first complete value. As the first of two array
-    elements the text is read to its end: whatever follows the value breaks the
-    array or displaces the closing mark.
+    As the first of two array elements the text is read to its end: whatever follows
+    the value breaks the array or displaces the closing mark. The value stays inside
+    the array, so a long body is not copied; read it from the path ``$[0]``.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"' + _END_MARK + '"]')))
     closed = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-    return F.when(closed & ~F.coalesce(F.try_variant_get(pair, "$[2]", "variant").isNotNull(), F.lit(False)), F.try_variant_get(pair, "$[0]", "variant"))
+    return F.when(closed & F.try_variant_get(pair, "$[2]", "variant").isNull(), pair)
 
 
 def object_keys(v: Column) -> Column:

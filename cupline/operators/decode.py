@@ -51,8 +51,8 @@ def decode_strict(
 ) -> DataFrame:
     """Decode camelCase JSON records strictly.
 
-    A record must be one JSON object whose field names all belong to ``fields``
-    (exact case). Number fields take JSON numbers or strings spelling a number;
+    A record must begin with one JSON object whose field names all belong to ``fields``
+    (exact case); text after it is ignored. Number fields take JSON numbers or strings spelling a number;
     text fields take strings, numbers (as text) and booleans (as words); null and
     absent give 0.0 or NULL. Any other value type rejects the whole record.
     Columns named in ``keep`` are carried through unchanged. With ``ignore_unknown``
@@ -116,12 +116,12 @@ def decode_cdc(log: DataFrame, bare: bool = False, members: dict[str, str] | Non
     fields = PRODUCT_FIELDS
     names = J.field_names(fields, camel=False)
     text = [(i, f) for i, f in enumerate(fields) if f.kind == TEXT]
-    parsed = log.select(*POSITION_COLUMNS, "value", J.parse(F.col("value")).alias("_v"))
-    wrapped = F.try_variant_get("_v", "$.payload.after", "variant")
+    parsed = log.select(*POSITION_COLUMNS, "value", J.parse_whole(F.col("value")).alias("_v"))
+    wrapped = F.try_variant_get("_v", "$[0].payload.after", "variant")
 
     def member(path: str, kind: str) -> Column:
-        inside = F.try_variant_get("_v", f"$.payload.{path}", kind)
-        return F.when(wrapped.isNull(), F.try_variant_get("_v", f"$.{path}", kind)).otherwise(inside) if bare else inside
+        inside = F.try_variant_get("_v", f"$[0].payload.{path}", kind)
+        return F.when(wrapped.isNull(), F.try_variant_get("_v", f"$[0].{path}", kind)).otherwise(inside) if bare else inside
 
     after = parsed.select(
         *POSITION_COLUMNS,

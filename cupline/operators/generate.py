@@ -111,9 +111,13 @@ def generate_products(
     """n drink records with unique UUID keys. ``names`` is the list of drink
     names to draw from (it must not be empty). Records are numbered from
     ``first_id``; other numbers of the same seed give other records."""
+    return drinks(spark.range(first_id, first_id + n, numPartitions=num_partitions), seed, names, size_match)
+
+
+def drinks(ids: DataFrame, seed: int, names: list[str] | None, size_match: str = SIZE_EXACT) -> DataFrame:
+    """The drink records with these numbers, ``id``, in a table or a stream."""
     if not names:
-        raise ValueError("generate_products needs at least one drink name")
-    ids = spark.range(first_id, first_id + n, numPartitions=num_partitions)
+        raise ValueError("generated drinks need at least one drink name")
     rid = F.col("id")
     name_array = F.array(*[F.lit(x) for x in names])
     size_array = F.array(*[F.lit(x) for x in SIZES])

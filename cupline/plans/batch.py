@@ -6,15 +6,17 @@ returns a lazy DataFrame. Nothing here collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupline.functions.encode import double_be8, long_be8, record_json
+from cupline.functions.exact import exact_sum
 from cupline.operators import audit as A
 from cupline.operators import decode as D
 from cupline.operators import metrics as M
 from cupline.operators import projections as P
 from cupline.operators import routing as R
+from cupline.operators.blocks import with_latest_time
 from cupline.plans import feeds
 from cupline.schemas import (
     HIGH_CALORIE_KEY,
@@ -154,7 +156,7 @@ def aggregate_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = merged.agg(
         F.count_if(high).alias("high_n"),
         F.count_if(none).alias("none_n"),
-        F.sum(F.when(none, F.col("calories"))).alias("none_sum"),
+        exact_sum(F.when(none, F.col("calories"))).alias("none_sum"),
     )
     rows = F.array(
         F.struct(
@@ -255,11 +257,10 @@ def late_row_report(spark: SparkSession, tables_dir: str, bound_ms: int = JOIN_B
     names = (logs.CDC_TABLE, logs.DIRECT_TABLE, logs.ORDER_TABLE, logs.VOLUME_TABLE)
     report = None
     for name in names:
-        rows = logs.read_table(spark, tables_dir, name).select(*POSITION_COLUMNS)
-        earlier = Window.partitionBy("topic", "partition").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-        rows = rows.withColumn("latest_ts", F.max("ts").over(earlier))
+        rows = with_latest_time(logs.read_table(spark, tables_dir, name).select(*POSITION_COLUMNS), "latest_ts")
         behind = F.unix_micros("latest_ts") - F.unix_micros("ts")
         late = rows.where(behind > bound_ms * 1000).withColumn("behind_ms", F.floor(behind / 1000).cast("long"))
+        late = late.select(*POSITION_COLUMNS, "latest_ts", "behind_ms")
         report = late if report is None else report.unionByName(late)
     return report
 

@@ -19,24 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from cupline.functions.encode import double_be8, long_be8, record_json
+from cupline.functions.encode import record_json
 from cupline.operators import decode as D
 from cupline.operators import generate as G
-from cupline.operators import metrics as M
-from cupline.operators import projections as P
 from cupline.operators import routing as R
-from cupline.plans import feeds
+from cupline.plans import daily, feeds
 from cupline.schemas import (
     LOG_SCHEMA,
-    ORDER_FIELDS,
     POSITION_COLUMNS,
     PRODUCT_COLUMNS,
     PRODUCT_FIELDS,
-    VOLUME_FIELDS,
 )
 from cupline.session import new_run_dir
 from cupline.sources import logs
-from cupline.sources.sinks import write_parquet
+from cupline.sources.sinks import log_records, write_parquet
 
 DECODED = "decoded"
 REJECTED = "rejected"
@@ -83,20 +79,6 @@ _LOG_RECORD = [
 ]
 
 
-def _log_records(rows: DataFrame, fields, extra: list[str] = ()) -> DataFrame:
-    """Output log records keyed by the input key: JSON value, record time and
-    the source position of the record."""
-    return rows.select(
-        *extra,
-        "key",
-        record_json(fields).alias("value"),
-        "ts",
-        F.col("topic").alias("src_topic"),
-        F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"),
-    )
-
-
 def _read_log_records(spark: SparkSession, path: str, fields, keep: tuple[str, ...] = ()):
     """Decode written log records back into typed rows at their source position."""
     # The schema is given because a run in which every row was rejected writes no file.
@@ -143,7 +125,7 @@ def run_routing(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = out_dir or new_run_dir(spark, "route-feeds")
     landed = land_feeds(spark, tables_dir, f"{out}/landed")
     routed = R.route_records(landed_rows(spark, landed))
-    records = _log_records(routed, PRODUCT_FIELDS, ["route"])
+    records = log_records(routed, PRODUCT_FIELDS, ["route"])
     routes = write_parquet(records, f"{out}/routes", partition_by=["route"], mode="errorifexists")
     return RoutingRun(landed, routes)
 
@@ -163,45 +145,27 @@ def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- aggregate job -----------------------------------------------------------
 
-STATEFUL_OUTPUTS = ("high_calorie_count", "no_milk_calories", "order_type", "volume_info", "joined_products")
+STATEFUL_OUTPUTS = daily.OUTPUTS
 
 
 def run_stateful(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Write the five outputs of the aggregate job: the two all-time aggregates
     as keyed tables (typed value plus the 8-byte changelog encoding), and the
-    order, volume and joined records as camelCase JSON logs."""
+    order, volume and joined records as camelCase JSON logs.
+
+    ``out_dir`` may hold the outputs of earlier runs. Days that both have are
+    replaced and the aggregates are updated in place. Each run has a landing of its own.
+    """
     out = out_dir or new_run_dir(spark, "stateful-outputs")
-    landed = land_feeds(spark, tables_dir, f"{out}/landed")
-    merged = landed_rows(spark, landed)
-    paths = {"landed": landed}
-
-    count = M.high_calorie_count(merged).withColumn("changelog", long_be8(F.col("value")))
-    total = M.no_milk_calories(merged).withColumn("changelog", double_be8(F.col("value")))
-    # Keyed tables: one row per key holding its latest value.
-    paths["high_calorie_count"] = write_parquet(count, f"{out}/high_calorie_count", mode="overwrite")
-    paths["no_milk_calories"] = write_parquet(total, f"{out}/no_milk_calories", mode="overwrite")
-
-    orders = P.order_type(merged)
-    volumes = P.volume_info(merged)
-    joined = P.join_halves(orders, volumes)
-    paths["order_type"] = write_parquet(
-        _log_records(orders, ORDER_FIELDS), f"{out}/order_type", mode="append"
-    )
-    paths["volume_info"] = write_parquet(
-        _log_records(volumes, VOLUME_FIELDS), f"{out}/volume_info", mode="append"
-    )
-    paths["joined_products"] = write_parquet(
-        joined.select("key", record_json(PRODUCT_FIELDS).alias("value"), "ts"),
-        f"{out}/joined_products",
-        mode="append",
-    )
-    return paths
+    landed = land_feeds(spark, tables_dir, new_run_dir(spark, "stateful-landing"))
+    daily.load_days(landed_rows(spark, landed), out)
+    return {"landed": landed, **{name: f"{out}/{name}" for name in STATEFUL_OUTPUTS}}
 
 
 def output_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Rows held by each output that has rows."""
     counts = [
-        spark.read.parquet(paths[name])
+        spark.read.schema("key string").parquet(paths[name])
         .groupBy(F.lit(name).alias("output"))
         .agg(F.count(F.lit(1)).alias("rows"))
         for name in STATEFUL_OUTPUTS

@@ -63,7 +63,8 @@ def scan_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def next_offset(log: DataFrame) -> int:
     """One more than the largest offset of a log; 0 for an empty one."""
-    return (log.agg(F.max("offset")).first()[0] or -1) + 1
+    last = log.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def exists(spark: SparkSession, path: str) -> bool:

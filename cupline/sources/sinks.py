@@ -1,21 +1,45 @@
-"""Writers for output logs, keyed tables and the quarantine.
+"""Writers for output logs, kept tables and messages.
 
 File outputs are Parquet folders. A log output holds ``key, value, topic, ts``
 plus the source position of the record it came from (``src_topic``,
 ``src_partition``, ``src_offset``), which a Kafka sink would carry as headers.
-Kafka writing is available through ``write_kafka`` when the connector is on the
-class path; it is untested here.
+
+Messages are rows of topic, key and binary value. A destination is a function that
+sends them: ``to_files`` or, with the Kafka connector on the class path,
+``to_kafka``, which is untested here.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupline.functions.encode import record_json
+from cupline.schemas import Field
 
-# Producer settings for appending to a feed: wait for every in-sync replica and
+Destination = Callable[[DataFrame], None]
+
+# Producer settings for sending to a broker: wait for every in-sync replica and
 # retry transient failures.
 DURABLE_PRODUCER = {"kafka.acks": "all", "kafka.retries": "3"}
 
 
+def log_records(rows: DataFrame, fields: tuple[Field, ...], extra: list[str] = ()) -> DataFrame:
+    """Output log records keyed by the input key: JSON value, record time and
+    the source position of the record."""
+    return rows.select(
+        *extra,
+        "key",
+        record_json(fields).alias("value"),
+        "ts",
+        F.col("topic").alias("src_topic"),
+        F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"),
+    )
+
+
 def write_parquet(
     df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append"
 ) -> str:
@@ -26,12 +50,23 @@ def write_parquet(
     return path
 
 
-def write_kafka(
-    df: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None
-) -> None:
-    """Append ``key, value, topic`` rows to Kafka with durable producer settings."""
-    writer = df.selectExpr("key", "value", "topic").write.format("kafka")
-    writer = writer.option("kafka.bootstrap.servers", bootstrap_servers)
-    for k, v in {**DURABLE_PRODUCER, **(options or {})}.items():
-        writer = writer.option(k, v)
-    writer.save()
+def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> str:
+    """Writes rows into a kept table, replacing the partitions they belong to.
+
+    The new partitions take their place when all of them are written; other
+    partitions stay. So writing the same rows again changes nothing.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def to_files(path: str) -> Destination:
+    """Sends messages to a folder with a sub-folder for each topic."""
+    return lambda messages: messages.write.partitionBy("topic").mode("append").parquet(path)
+
+
+def to_kafka(bootstrap_servers: str, options: dict[str, str] | None = None) -> Destination:
+    """Sends messages to the topics of a Kafka cluster with durable producer settings."""
+    settings = {"kafka.bootstrap.servers": bootstrap_servers, **DURABLE_PRODUCER, **(options or {})}
+    return lambda messages: messages.write.format("kafka").options(**settings).save()

@@ -24,6 +24,8 @@ the same transformations apply to ``cupline.sources.logs.read_kafka_log``.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +50,30 @@ from cupline.schemas import (
 )
 from cupline.session import new_run_dir
 from cupline.sources import logs
+from cupline.sources.sinks import log_records
 
 # Join state is kept this long behind the latest record time: twice the bound,
 # so rows up to one bound late still find partners kept for the full window. The
 # extra millisecond keeps a row that is exactly that late.
 JOIN_WATERMARK = f"{2 * JOIN_BOUND_MS + 1} milliseconds"
 
+# The joins keep their state in RocksDB, on disk, and take a backlog in steps of so many files.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+JOIN_FILES_PER_BATCH = 1000
+REPLAY_FILES = 6
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Sets a session option for queries that are started inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
 
 @dataclass
 class StreamRun:
@@ -124,10 +144,11 @@ def run_landing(
     return q
 
 
-def landed_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
+def landed_stream(spark: SparkSession, run: StreamRun, max_files_per_trigger: int | None = None) -> DataFrame:
     """Decoded rows of the landing, as a stream of committed files."""
+    limit = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     return (
-        spark.readStream.schema(feeds.landed_schema())
+        spark.readStream.schema(feeds.landed_schema()).options(**limit)
         .parquet(run.out("landed"))
         .where(F.col("status") == jobs.DECODED)
         .select(*POSITION_COLUMNS, *PRODUCT_COLUMNS)
@@ -202,7 +223,7 @@ def stream_ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _route_query(spark: SparkSession, tables_dir: str, run: StreamRun, trigger=None, wait=True):
     routed = R.route_records(landed_stream(spark, run))
-    records = jobs._log_records(routed, PRODUCT_FIELDS, ["route"])
+    records = log_records(routed, PRODUCT_FIELDS, ["route"])
     return _append(records, "routes", run, trigger, partition_by=["route"], wait=wait)
 
 
@@ -291,11 +312,14 @@ def stream_join_halves(orders: DataFrame, volumes: DataFrame, keep_positions: bo
     )
 
 
-def _joined_query(spark: SparkSession, run: StreamRun, trigger=None, wait=True):
-    orders, volumes = _watermarked_halves(landed_stream(spark, run))
+def _joined_query(spark: SparkSession, run: StreamRun, trigger=None, wait=True, files_per_batch: int = JOIN_FILES_PER_BATCH):
+    """Joins the landed rows. A backlog of more files is read in several micro-batches,
+    so state holds no more than these and the rows behind the watermark."""
+    orders, volumes = _watermarked_halves(landed_stream(spark, run, files_per_batch))
     joined = stream_join_halves(orders, volumes)
     records = joined.select("key", record_json(PRODUCT_FIELDS).alias("value"), "ts")
-    return _append(records, "joined_products", run, trigger, wait=wait)
+    with setting(spark, STATE_STORE, ROCKSDB):
+        return _append(records, "joined_products", run, trigger, wait=wait)
 
 
 def _read_joined(spark: SparkSession, path: str) -> DataFrame:
@@ -324,17 +348,18 @@ def stream_order_volume_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming join of the order-type and volume-info topics."""
     run = new_stream_run(spark, "stream-order-volume")
     orders = D.decoded(
-        D.decode_strict(logs.stream_log(spark, tables_dir, logs.ORDER_TABLE), ORDER_FIELDS),
+        D.decode_strict(logs.stream_log(spark, tables_dir, logs.ORDER_TABLE, JOIN_FILES_PER_BATCH), ORDER_FIELDS),
         ORDER_FIELDS,
     )
     volumes = D.decoded(
-        D.decode_strict(logs.stream_log(spark, tables_dir, logs.VOLUME_TABLE), VOLUME_FIELDS),
+        D.decode_strict(logs.stream_log(spark, tables_dir, logs.VOLUME_TABLE, JOIN_FILES_PER_BATCH), VOLUME_FIELDS),
         VOLUME_FIELDS,
     )
     orders = orders.where(F.col("key").isNotNull()).withWatermark("ts", JOIN_WATERMARK)
     volumes = volumes.where(F.col("key").isNotNull()).withWatermark("ts", JOIN_WATERMARK)
     joined = stream_join_halves(orders, volumes, keep_positions=True)
-    _append(joined, "order_volume", run)
+    with setting(spark, STATE_STORE, ROCKSDB):
+        _append(joined, "order_volume", run)
     return spark.read.parquet(run.out("order_volume"))
 
 
@@ -348,8 +373,8 @@ def run_stream_stateful(spark: SparkSession, tables_dir: str, run: StreamRun) ->
     keyed = R.keyed_records(merged)
     queries = [
         *_aggregate_queries(spark, run, wait=False),
-        _append(jobs._log_records(keyed, ORDER_FIELDS), "order_type", run, wait=False),
-        _append(jobs._log_records(keyed, VOLUME_FIELDS), "volume_info", run, wait=False),
+        _append(log_records(keyed, ORDER_FIELDS), "order_type", run, wait=False),
+        _append(log_records(keyed, VOLUME_FIELDS), "volume_info", run, wait=False),
         _joined_query(spark, run, wait=False),
     ]
     for q in queries:
@@ -409,11 +434,14 @@ def _replay_streams(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return cdc, direct
 
 
-def stage_replay(spark: SparkSession, tables_dir: str, folder: str, files_per_feed: int | None = None) -> str:
-    """Lay both feeds out as several files each, one group of messages per
-    file, so a file stream replays them over several micro-batches."""
+def stage_replay(
+    spark: SparkSession, tables_dir: str, folder: str, files_per_feed: int | None = None,
+    tables: tuple[str, ...] = (logs.CDC_TABLE, logs.DIRECT_TABLE),
+) -> str:
+    """Lay feeds out as several files each, one group of messages per file, so a
+    file stream replays them over several micro-batches."""
     files_per_feed = files_per_feed or max(4, spark.sparkContext.defaultParallelism)
-    for name in (logs.CDC_TABLE, logs.DIRECT_TABLE):
+    for name in tables:
         log = logs.read_log(spark, tables_dir, name)
         log.repartition(files_per_feed, "partition", "offset").write.mode("errorifexists").parquet(
             f"{folder}/{name}"

@@ -8,10 +8,12 @@ failed replay loses one step at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupline.operators.blocks import with_latest_time
+from cupline.operators.joins import time_bucket
 from cupline.plans import batch, feeds
 from cupline.schemas import PRODUCT_COLUMNS
 from cupline.streaming import jobs
@@ -22,11 +24,9 @@ IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 def _stage(rows: DataFrame, step_ms: int, in_offset_order: bool, path: str) -> list[int]:
     """Writes the rows by step and returns the steps in order."""
-    arrival = F.col("ts")
-    if in_offset_order:  # a late row comes with the rows next to it in its partition
-        so_far = Window.partitionBy("topic", "partition").orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
-        arrival = F.max("ts").over(so_far)
-    staged = rows.withColumn("step", F.floor(F.unix_millis(arrival) / F.lit(step_ms)))
+    # In offset order a late row comes with the rows next to it in its partition.
+    staged = with_latest_time(rows, "arrival", own=True) if in_offset_order else rows.withColumn("arrival", F.col("ts"))
+    staged = staged.select(*rows.columns, F.floor(F.unix_millis("arrival") / F.lit(step_ms)).alias("step"))
     staged.hint("rebalance", "step").write.partitionBy("step").parquet(path)
     steps = rows.sparkSession.read.schema(staged.schema).parquet(path).select("step").distinct()
     return sorted(r["step"] for r in steps.collect())  # as many as the feeds' time span has steps
@@ -44,6 +44,20 @@ def _join_steps(spark: SparkSession, run: jobs.StreamRun, steps: list[int], sche
         jobs._append(jobs.stream_join_halves(*jobs._watermarked_halves(arrived)), "joined", run)
 
 
+def _replay(spark: SparkSession, rows: DataFrame, step_ms: int, in_offset_order: bool) -> tuple[jobs.StreamRun, int]:
+    """Replays merged rows; returns the run and its number of steps."""
+    run = jobs.new_stream_run(spark, "replay")
+    steps = _stage(rows, step_ms, in_offset_order, run.out("staged"))
+    # Rows are judged late by the watermark of the batch before, so late rows need a batch
+    # without rows after each step. In time order no row is late; only the last step has
+    # such a batch, in which the state lets go of what is too old.
+    with jobs.setting(spark, IDLE_BATCHES, str(in_offset_order).lower()):
+        _join_steps(spark, run, steps[:-1], rows.schema)
+    with jobs.setting(spark, IDLE_BATCHES, "true"):
+        _join_steps(spark, run, steps[-1:], rows.schema)
+    return run, len(steps)
+
+
 def replay_joined_products(
     spark: SparkSession, tables_dir: str, step_ms: int = DAY_MS, in_offset_order: bool = False
 ) -> DataFrame:
@@ -52,21 +66,31 @@ def replay_joined_products(
     In time order no row is late and the result equals the batch join. In offset
     order late rows arrive late, and those beyond the join's state find no partner.
     """
-    run = jobs.new_stream_run(spark, "replay")
     rows = feeds.merged(spark, tables_dir)
-    steps = _stage(rows, step_ms, in_offset_order, run.out("staged"))
-    # Rows are judged late by the watermark of the batch before, so late rows need a batch
-    # without rows after each step. In time order no row is late and these are left out.
-    idle = spark.conf.get(IDLE_BATCHES)
-    spark.conf.set(IDLE_BATCHES, str(in_offset_order).lower())
-    try:
-        _join_steps(spark, run, steps, rows.schema)
-    finally:
-        spark.conf.set(IDLE_BATCHES, idle)
+    run, steps = _replay(spark, rows, step_ms, in_offset_order)
     result = "key string, ts timestamp, " + ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in PRODUCT_COLUMNS)
     return spark.read.schema(result).parquet(run.out("joined")) if steps else spark.createDataFrame([], result)
 
 
+def join_state_report(spark: SparkSession, tables_dir: str, step_ms: int = DAY_MS) -> DataFrame:
+    """The rows that the streaming join still keeps after a replay, counted by side and record time.
+
+    They are read from the join's state in its checkpoint. None is older than the time
+    that state is kept, however long the replay was.
+    """
+    run, steps = _replay(spark, feeds.merged(spark, tables_dir), step_ms, False)
+    if not steps:
+        return spark.createDataFrame([], "side string, ts timestamp, rows long")
+
+    def kept(side: str, join_side: str, ts: str, bucket: str) -> DataFrame:
+        state = spark.read.format("statestore").option("joinSide", join_side).load(run.checkpoint("joined"))
+        rows = state.select(F.lit(side).alias("side"), F.col(f"value.{ts}").alias("ts"), f"value.{bucket}")
+        # The right side keeps each row in two time buckets; its own one counts.
+        return rows.where(F.col(bucket) == time_bucket(F.col("ts"))).groupBy("side", "ts").agg(F.count("*").alias("rows"))
+
+    return kept("order", "left", "o_ts", "_lb").unionByName(kept("volume", "right", "v_ts", "_rb"))
+
+
 def replay_in_time_order(spark: SparkSession, tables_dir: str, step_ms: int = DAY_MS) -> DataFrame:
     """Joined drinks of a replay by record time; equal to the batch join."""
     return replay_joined_products(spark, tables_dir, step_ms)

@@ -1,14 +1,10 @@
 import os
 import tempfile
-from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from cupline.schemas import LOG_SCHEMA
 from cupline.session import get_session
 
-EPOCH = datetime(2024, 1, 1, tzinfo=timezone.utc)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,18 +36,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_tables(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def ts(ms: int) -> datetime:
-    return EPOCH + timedelta(milliseconds=ms)
-
-
-def make_log(spark, rows, topic="t"):
-    """A log DataFrame from (key, value[, ms[, partition]]) tuples; offsets follow row order."""
-    out = []
-    for i, r in enumerate(rows):
-        key, value = r[0], r[1]
-        ms = r[2] if len(r) > 2 else i * 1000
-        part = r[3] if len(r) > 3 else 0
-        out.append((key, value, topic, part, i, ts(ms)))
-    return spark.createDataFrame(out, LOG_SCHEMA)

@@ -4,7 +4,7 @@ import math
 
 import model
 import pytest
-from conftest import make_log
+from logs_for_tests import make_log
 
 from cupline.operators import decode as D
 from cupline.plans import batch, feeds
@@ -184,8 +184,12 @@ def test_decoded_plus_rejected_is_input(spark, small_tables):
     assert rejected == sum(r["rejected_rows"] for r in rec)
 
 
-def test_text_after_an_object_is_malformed(spark):
+def test_text_after_an_object(spark):
+    """Records end with their object; a change event must be the whole text."""
     # Made-up bodies: one object, then objects followed by more text.
     bodies = ['{"calories":1} \n', '{"calories":1}{"calories":2}', '{"calories":1} x', '{"calories":1},{"milk":1}', '{"calories":1}] x']
-    rows = D.decode_strict(make_log(spark, [(str(i), b) for i, b in enumerate(bodies)])).orderBy("key").collect()
+    rows = D.decode_strict(make_log(spark, [(str(i), b) for i, b in enumerate(bodies)])).collect()
+    assert [(r["reason"], r["calories"]) for r in rows] == [(None, 1.0)] * 5
+    events = [b.replace("{", '{"payload":{"after":{', 1).replace("}", "}}}", 1) for b in bodies]
+    rows = D.decode_cdc(make_log(spark, [(str(i), b) for i, b in enumerate(events)])).orderBy("key").collect()
     assert [r["reason"] for r in rows] == [None] + ["malformed"] * 4

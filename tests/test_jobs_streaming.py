@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import make_log
+from logs_for_tests import make_log
 
 from cupline.operators import decode as D
 from cupline.operators import routing as R

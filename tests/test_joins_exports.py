@@ -3,7 +3,7 @@
 from collections import Counter
 
 import model
-from conftest import make_log
+from logs_for_tests import make_log
 
 from cupline.functions.encode import record_json
 from cupline.operators import decode as D

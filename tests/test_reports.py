@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
-from conftest import make_log
+from logs_for_tests import make_log
 
-from cupline.plans import batch, reports
+from cupline.plans import batch, menu, reports
+from cupline.schemas import PRODUCT_COLUMNS
 from cupline.streaming import replay
 
 
@@ -36,10 +37,36 @@ def test_current_menu(spark, tmp_path):
         _event({"id": 5, "product_name": "bare"}, ms=3, wrap=False), _event(None, ms=8), None, "{",
     ]
     tables = _write(spark, tmp_path, menu_changes=[("k", e) for e in events + events[:2]])
-    got = {r["id"]: (r["product_name"], r["changed_at"].microsecond) for r in reports.current_menu(spark, tables).collect()}
+    got = {r["id"]: (r["product_name"], r["changed_at"].microsecond) for r in menu.current_menu(spark, tables).collect()}
     assert got == {1: ("new", 9000), 3: ("a", 4000), 5: ("bare", 3000)}
 
 
+def test_menu_history(spark, tmp_path, monkeypatch):
+    """Made-up events: an unchanged update, a delete and return, a late event, a repeated one, and one without a time."""
+    hour = menu.HOUR_MS
+    name = lambda n, ms, i=1, **more: _event({"id": i, "product_name": n, **more}, ms=ms)
+    events = [
+        name("a", 0), name("a", 5, extra=1), name("b", 10 * hour), name("b", 12 * hour), name("late", 3 * hour), _event(None, before={"id": 1}, ms=20 * hour),
+        name("b", 15 * hour), name("b", 30 * hour), name("x", None, i=2), name("x", 7, i=2, calories="NaN"), name("x", 8, i=2, calories="NaN"),
+        _event(None, before={"id": 3}, ms=1), name("y", 2, i=4),
+    ]
+    tables = _write(spark, tmp_path, menu_changes=[("k", e) for e in events + events[3:6]])
+    rows = menu.menu_history(spark, tables).orderBy("id", "version").collect()
+    at = lambda t: None if t is None else round(t.timestamp() * 1000)
+    got = [(r["id"], r["version"], r["product_name"], at(r["valid_from"]), at(r["valid_to"]), r["is_current"]) for r in rows]
+    assert got == [
+        (1, 1, "a", 0, 3 * hour, False), (1, 2, "late", 3 * hour, 10 * hour, False), (1, 3, "b", 10 * hour, 20 * hour, False),
+        (1, 4, "b", 30 * hour, None, True), (2, 1, "x", None, 7, False), (2, 2, "x", 7, None, True), (4, 1, "y", 2, None, True),
+    ]
+
+
+def test_menu_history_ends_in_the_menu(spark, small_tables):
+    history, now = menu.menu_history(spark, small_tables), menu.current_menu(spark, small_tables)
+    current = history.where("is_current").select("id", *PRODUCT_COLUMNS)
+    now = now.select(current.columns)
+    assert current.exceptAll(now).count() == now.exceptAll(current).count() == 0 and now.count() > 0
+
+
 def test_recover_rejected(spark, tmp_path):
     drinks = [
         '{"product_name":"a","calories":5,"extra":{"milk":[1]}}', '{"productName":"x","product_name":"y","storeId":1}',
@@ -115,8 +142,7 @@ def test_daily_drink_report(spark, small_tables):
 
 
 def batch_high(calories):
-    # NaN counts as larger than any number, as in the high-calorie filter.
-    return sum(math.isnan(c) or c > 200 for c in calories)
+    return sum(c > 200 for c in calories)  # NaN is not above
 
 
 def test_replay(spark, tmp_path):

@@ -4,7 +4,7 @@ import math
 import struct
 
 import model
-from conftest import make_log
+from logs_for_tests import make_log
 
 from cupline.operators import decode as D
 from cupline.operators import metrics as M
