@@ -28,7 +28,7 @@ MEAN_WORD = (2.0, 15.0)  # characters per word
 STRICT_RATE = 0.30
 REJECT_RATE = 0.80
 _SPACE = " \t\n\x0b\f\r"
-_SYMBOLS = "[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
 
 
 def _without(text: Column, characters: str) -> Column:

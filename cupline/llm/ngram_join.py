@@ -34,7 +34,8 @@ from cupline.llm.storage import land, landed_for_now, map_batches, small_side
 from cupline.llm.words import Words, mix, window_hashes, word_slices
 
 SHINGLE = 5
-RANK_BUCKETS = 1 << 20
+RANK_BITS = 18
+RANK_BUCKETS = 1 << RANK_BITS
 MAP_BITS = 2048
 LIKELY = 2  # partners of each kind that a class is compared with before the product
 FREQUENT = 16  # times the mean bucket from which a shingle is split over tasks
@@ -57,7 +58,7 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bucket_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+    return (hashes >> np.uint64(64 - RANK_BITS)).astype(np.int64)
 
 
 def shingle_ranks(docs: DataFrame, sets=shingle_sets, lower: bool = True) -> np.ndarray:
@@ -89,10 +90,9 @@ def hash_lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
 
 
 def _maps(row: np.ndarray, hashes: np.ndarray, rows: int) -> pa.Array:
-    seen = np.zeros((rows, MAP_BITS), dtype=bool)
-    seen[row, (hashes % np.uint64(MAP_BITS)).astype(np.int64)] = True
-    bits = pa.array(np.packbits(seen).view(np.int64))
-    return pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, MAP_BITS // 64, dtype=np.int32), bits)
+    bits, place = np.zeros(rows * MAP_BITS // 64, np.uint64), hashes % np.uint64(MAP_BITS)
+    np.bitwise_or.at(bits, row * (MAP_BITS // 64) + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, MAP_BITS // 64, dtype=np.int32), pa.array(bits.view(np.int64)))
 
 
 def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:

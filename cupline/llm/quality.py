@@ -188,12 +188,15 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a score of THRESHOLD or more, all columns unchanged."""
+    """The rows of ``docs`` with a score of THRESHOLD or more, all columns unchanged.
+
+    Only the texts go to the Python workers.
+    """
     model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, net = model.value
-            yield batch.filter(pa.array(net.scores(pooled(batch["text"], vectors)) >= THRESHOLD))
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        vectors, net = model.value
+        return pa.array(net.scores(pooled(texts, vectors)), pa.float64())
 
-    return map_batches(docs, run, docs.schema)
+    return docs.where(scores("text") >= THRESHOLD)

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MERGES = 5  # levels in which the executors add up arrays
+
+
 def fold(doc_id: Column, folds: int = 5) -> Column:
     """A fixed fold number from the doc_id's text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
@@ -30,7 +33,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: int
 def summed(rows: DataFrame, dtype: str) -> np.ndarray | None:
     """Sum of equally long arrays, one binary value in a row for each task.
 
-    Partial sums are merged on the executors, so the driver receives only a few.
+    Partial sums are merged on the executors, a few at a time, so the driver receives
+    no more than a few for any number of tasks.
     """
     arrays = rows.rdd.map(lambda r: np.frombuffer(r[0], dtype))
-    return arrays.treeReduce(np.add) if rows.sparkSession and not arrays.isEmpty() else None
+    return arrays.treeReduce(np.add, depth=MERGES) if rows.sparkSession and not arrays.isEmpty() else None
