@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cupline.session import new_run_dir
 
 BROADCAST_ROWS = 200_000
+BATCH_ROWS = 2_000  # rows of text that travel to a Python worker at once, each way
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _shipped: set[str] = set()  # applications that have this package on their executors
 
 
@@ -68,5 +70,8 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, run: Callable, schema) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
-    ship_library(df.sparkSession)
+    spark = df.sparkSession
+    ship_library(spark)
+    # Texts may be long; a small batch keeps several copies of it small in every worker.
+    spark.conf.set(_BATCH_CONF, str(min(int(spark.conf.get(_BATCH_CONF)), BATCH_ROWS)))
     return df.mapInArrow(run, schema)
