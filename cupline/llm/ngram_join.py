@@ -34,7 +34,7 @@ from cupline.llm.storage import land, landed_for_now, map_batches, small_side
 from cupline.llm.words import Words, mix, window_hashes, word_slices
 
 SHINGLE = 5
-RANK_BITS = 18
+RANK_BITS = 21
 RANK_BUCKETS = 1 << RANK_BITS
 MAP_BITS = 2048
 LIKELY = 2  # partners of each kind that a class is compared with before the product
@@ -64,7 +64,8 @@ def bucket_of(hashes: np.ndarray) -> np.ndarray:
 def shingle_ranks(docs: DataFrame, sets=shingle_sets, lower: bool = True) -> np.ndarray:
     """How many documents have a shingle, summed by hash bucket over all documents.
 
-    It only sets the order of shingles: the result is exact whatever it holds.
+    It only sets the order of shingles: the result is exact whatever it holds, so
+    short floats will do.
     ``sets`` gives row and hash of each text's distinct shingles.
     """
 
@@ -73,10 +74,10 @@ def shingle_ranks(docs: DataFrame, sets=shingle_sets, lower: bool = True) -> np.
         for batch in batches:
             for words in word_slices(batch["text"], lower=lower):
                 total += np.bincount(bucket_of(sets(words)[1]), minlength=RANK_BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
-    total = summed(map_batches(docs.select("text"), run, "part binary"), "i8")
-    return np.zeros(RANK_BUCKETS, np.int64) if total is None else total
+    total = summed(map_batches(docs.select("text"), run, "part binary"), "f4")
+    return np.zeros(RANK_BUCKETS, np.float32) if total is None else total
 
 
 def frequent_from(ranks: np.ndarray) -> float:
