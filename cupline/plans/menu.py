@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupline.functions.names import plain_names
+from cupline.functions.times import utc_day
 from cupline.operators import decode as D
-from cupline.operators.blocks import with_carry
+from cupline.operators.blocks import NEWEST, TOTAL, with_carry
+from cupline.plans import feeds
 from cupline.plans.jobs import write_and_read
 from cupline.schemas import POSITION_COLUMNS, PRODUCT_COLUMNS
 from cupline.sources import logs
@@ -70,7 +73,7 @@ def menu_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = events.withColumn("state", F.when(F.col("offered"), state).otherwise(F.struct(F.lit(False).alias("offered"), *[
         F.lit(None).cast(events.schema[c].dataType).alias(c) for c in PRODUCT_COLUMNS
     ]))).withColumn("hour", hour)
-    events = with_carry(events, ["id"], "hour", F.max_by("state", F.struct(*ORDER)), "carry", newest=True)
+    events = with_carry(events, ["id"], "hour", F.max_by("state", F.struct(*ORDER)), "carry", NEWEST)
     inside = Window.partitionBy("id", "hour").orderBy(*ORDER)
     before = F.coalesce(F.lag("state").over(inside), "carry")
     changes = events.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before")))
@@ -82,3 +85,46 @@ def menu_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         ended.isNull().alias("is_current"), *PRODUCT_COLUMNS, "offered",
     )
     return write_and_read(versions.where("offered").drop("offered"), "menu-history")
+
+
+def _running_versions(records: DataFrame, versions: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Adds to each record how many versions with the same keys were valid at its time.
+
+    Versions are counted up where they begin and down where they end, along one time
+    line with the records. So a drink with many versions and many records takes one
+    row for each of them, not one for each pair.
+    """
+    start, end = F.coalesce(F.unix_micros("valid_from"), F.lit(-(1 << 62))), F.unix_micros("valid_to")
+    known = F.col("is_current") | F.col("valid_to").isNotNull()
+    steps = F.array(F.struct(start.alias("us"), F.lit(1).alias("step")), F.struct(end.alias("us"), F.lit(-1).alias("step")))
+    steps = versions.where(known).select(*keys, F.inline(steps)).where("us is not null")
+    line = steps.unionByName(records.withColumns({"us": F.unix_micros("ts"), "step": F.lit(0)}), allowMissingColumns=True)
+    line = with_carry(line.withColumn("hour", F.floor(F.col("us") / (1000 * HOUR_MS))), keys, "hour", F.sum("step"), "earlier", TOTAL)
+    so_far = Window.partitionBy(*keys, "hour").orderBy("us").rangeBetween(Window.unboundedPreceding, 0)
+    count = F.sum("step").over(so_far) + F.coalesce("earlier", F.lit(0))
+    return line.withColumn(name, count).where("ts is not null").select(*records.columns, name)
+
+
+def off_menu_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and drink: recorded drinks, those not on the menu then, and those with other calories.
+
+    A record matches a version with the same name, size, milk and whip that was valid
+    at its time. Names and sizes are compared without outer white space, letter case
+    and differences in Unicode composition.
+    """
+    order = ["drink", "size", "milk", "whip"]
+    plain = {"drink": plain_names(F.col("product_name")), "size": plain_names(F.col("size"))}
+    versions = menu_history(spark, tables_dir).withColumns(plain)
+    records = write_and_read(feeds.direct_rows(spark, tables_dir).withColumns(plain).select(*order, "calories", "ts"), "menu-records")
+    can_match = F.col("drink").isNotNull() & F.col("size").isNotNull() & ~F.isnan("milk") & ~F.isnan("whip")
+    # NaN calories equal nothing.
+    counted = _running_versions(records.where(can_match), versions.where(can_match), order, "offered")
+    exact = ~F.isnan("calories")
+    priced = _running_versions(counted.where(exact), versions.where(can_match & exact), [*order, "calories"], "same_calories")
+    rest = counted.where(~exact).withColumn("same_calories", F.lit(0)).unionByName(
+        records.where(~can_match).withColumns({"offered": F.lit(0), "same_calories": F.lit(0)})
+    )
+    return priced.unionByName(rest).groupBy(utc_day(F.col("ts")).alias("day"), "drink").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("offered") <= 0).alias("off_menu_rows"),
+        F.count_if((F.col("offered") > 0) & (F.col("same_calories") <= 0)).alias("other_calories_rows"),
+    )

@@ -10,7 +10,7 @@ from datetime import timedelta
 import pytest
 from logs_for_tests import make_log
 
-from cupline.plans import batch, menu, reports
+from cupline.plans import batch, menu, recovery, reports, routed
 from cupline.schemas import PRODUCT_COLUMNS
 from cupline.streaming import replay
 
@@ -74,7 +74,7 @@ def test_recover_rejected(spark, tmp_path):
     ]
     events = [_event({"calories": 7}, wrap=False), _event({"calories": 8}), _event(None, wrap=False), '{"op":"t"}', None]
     tables = _write(spark, tmp_path, drink_feed=[("k", d) for d in drinks], menu_changes=[("k", e) for e in events])
-    got = {(r["topic"], r["offset"]): (r["product_name"], r["calories"]) for r in reports.recover_rejected(spark, tables).collect()}
+    got = {(r["topic"], r["offset"]): (r["product_name"], r["calories"]) for r in recovery.recover_rejected(spark, tables).collect()}
     assert got == {
         ("drink_feed", 0): ("a", 5.0), ("drink_feed", 1): ("y", 0.0), ("drink_feed", 2): ("w", 0.0),
         ("menu_changes", 0): (None, 7.0), ("menu_changes", 2): (None, 0.0),
@@ -158,3 +158,74 @@ def test_replay(spark, tmp_path):
     lost = replay.stream_late_join_drops(spark, tables, 60 * minute)
     # The late row loses its partner and, being older than the watermark, itself.
     assert [r["key"] for r in lost.collect()] == ["b"] * 3
+
+
+def test_recovery_keeps_the_rest(spark, small_tables, tmp_path):
+    out = str(tmp_path / "out")
+    for _ in range(2):  # a second run adds nothing
+        recovered = recovery.recover_rejected(spark, small_tables, out)
+        assert set(recovered.columns) >= {"reason", "topic", "calories"}
+        left = spark.read.parquet(f"{out}/quarantine").select("topic", "partition", "offset", "reason", "raw")
+        both = left.drop("raw").unionByName(recovered.select("topic", "partition", "offset", "reason"))
+        rejected = batch.rejected_rows(spark, small_tables)
+        assert both.exceptAll(rejected.select(both.columns)).count() == 0 and both.count() == rejected.count()
+        assert left.exceptAll(rejected.select(left.columns)).count() == 0 and recovered.count() > 0
+
+
+def test_clean_drink_table(spark, tmp_path):
+    """Made-up records: spellings, a retry, an export twice, a delete and two that can be recovered."""
+    drink = lambda name, **more: json.dumps({"productName": name, "size": " Tall\t", **more})
+    drinks = [
+        ("a", drink(" LATTE "), 0), ("a", drink(" LATTE "), 900), ("a", drink(" LATTE "), 5000), ("b", drink("Cafe\u0301"), 0),
+        ("c", drink(None, storeId=1), 0), ("c", drink(None, storeId=1), 10), ("d", '{"productName":" "}', 86_400_000), ("e", "{", 0),
+    ]
+    events = [("k", _event({"product_name": "x"})), ("k", _event(None)), ("k", _event({"product_name": "y"}, wrap=False)), ("k", _event(None, wrap=False))]
+    tables = _write(spark, tmp_path, drink_feed=drinks, menu_changes=events)
+    feed = spark.read.parquet(f"{tables}/drink_feed.parquet")
+    feed.union(feed.where("offset = 3")).write.parquet(f"{tables}/twice")
+    os.rename(f"{tables}/drink_feed.parquet", f"{tables}/once")
+    os.rename(f"{tables}/twice", f"{tables}/drink_feed.parquet")
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        rows = recovery.clean_drink_table(spark, tables, out).collect()
+        got = {(r["topic"], r["offset"], str(r["day"]), r["drink"], r["size"], r["recovered"]) for r in rows}
+        assert len(rows) == len(got) and got == {
+            ("drink_feed", 0, "2024-01-01", "latte", "tall", False), ("drink_feed", 2, "2024-01-01", "latte", "tall", False),
+            ("drink_feed", 3, "2024-01-01", "caf\u00e9", "tall", False), ("drink_feed", 4, "2024-01-01", None, "tall", True),
+            ("drink_feed", 6, "2024-01-02", "", None, False),
+            ("menu_changes", 0, "2024-01-01", "x", None, False), ("menu_changes", 2, "2024-01-01", "y", None, True),
+        }
+
+
+def test_routed_topics_check(spark, small_tables):
+    roles = {r["topic"]: r["role"] for r in spark.read.parquet(f"{small_tables}/topic_catalog.parquet").collect()}
+    texts = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in spark.read.parquet(f"{small_tables}/routed_records.parquet").collect()}
+    rows = [(roles[r["topic"]], r, texts[r["topic"], r["partition"], r["offset"]]) for r in batch.ingest_routed_records(spark, small_tables).collect()]
+    copies = {(role == "high_calorie", r["key"], text) for role, r, text in rows}
+    want = defaultdict(lambda: [0, 0, 0])
+    for role, r, text in rows:
+        right = r["calories"] > 200 if role == "high_calorie" else role == {0: "no_milk", 4: "coconut_milk"}.get(r["milk"], "other_milk")
+        missing = r["calories"] > 200 and (role != "high_calorie", r["key"], text) not in copies
+        for i, n in enumerate((1, not right, missing)):
+            want[r["topic"], role][i] += n
+    got = {(r["topic"], r["role"]): [r["records"], r["misplaced"], r["missing_copy"]] for r in routed.routed_topics_check(spark, small_tables).collect()}
+    assert got == want
+
+
+def test_off_menu_report(spark, small_tables):
+    plain = lambda s: None if s is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).strip().lower())
+    versions = defaultdict(list)
+    for v in menu.menu_history(spark, small_tables).collect():
+        versions[plain(v["product_name"]), plain(v["size"]), v["milk"], v["whip"]].append(v)
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in batch.ingest_products(spark, small_tables).collect():
+        name, size = plain(r["product_name"]), plain(r["size"])
+        own = [] if name is None or size is None else [
+            v for v in versions[name, size, r["milk"], r["whip"]]
+            if (v["valid_from"] is None or v["valid_from"] <= r["ts"]) and (v["is_current"] or (v["valid_to"] and v["valid_to"] > r["ts"]))
+        ]
+        other = bool(own) and all(v["calories"] != r["calories"] for v in own)
+        for i, n in enumerate((1, not own, other)):
+            want[r["ts"].date(), name][i] += n
+    rows = menu.off_menu_report(spark, small_tables).collect()
+    assert {(r["day"], r["drink"]): [r["rows"], r["off_menu_rows"], r["other_calories_rows"]] for r in rows} == want
