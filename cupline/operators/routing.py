@@ -101,9 +101,3 @@ def route_records(rows: DataFrame, threshold: float = HIGH_CALORIE_THRESHOLD) ->
 def metric_pairs(rows: DataFrame, name: str, value: str = "calories") -> DataFrame:
     """(constant key, value) pairs: the shape the all-time aggregates group by."""
     return rows.select(F.lit(name).alias("key"), F.col(value))
-
-
-def rekey(rows: DataFrame, key: Column) -> DataFrame:
-    """Replace the key with an expression over the row (the join key chooser).
-    Re-keying with the key itself changes nothing and adds no shuffle."""
-    return rows.withColumn("key", key)

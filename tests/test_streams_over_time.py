@@ -8,7 +8,6 @@ from logs_for_tests import make_log, ts
 
 from cupline.operators import generate as G
 from cupline.plans import batch, menu
-from cupline.sources import logs
 from cupline.streaming import jobs as stream
 from cupline.streaming import menu as stream_menu
 from cupline.streaming import producer, replay
