@@ -1,48 +1,44 @@
-"""Scores texts with a smoothed bigram model kept in a log-frequency Bloom filter.
+"""Scores texts with a smoothed bigram model kept in log-frequency Bloom filters.
 
-Counting runs over all training documents and keeps every token and every bigram:
+The model is a table of segments. Tokens and bigrams are hashed, and the first bits
+of a hash name the segment. Each segment holds, from all training documents:
 
-* the count of every token, which stays a distributed table;
-* the tokens with more than ``FREQUENT_SHARE`` of all tokens. By that definition
-  there are at most 1 / FREQUENT_SHARE, so they are broadcast as well;
-* the count of every bigram, quantised on a log scale. A count of level n is
-  stored as n members of a Bloom filter, (bigram, 1) to (bigram, n); asking for one
-  level after the other until one is missing gives it back.
+* the exact counts of its tokens;
+* a Bloom filter with the counts of its bigrams, quantised on a log scale. A count of
+  level n is stored as n members, (bigram, 1) to (bigram, n); asking for one level
+  after the other until one is missing gives it back.
 
-The filter grows with the number of bigrams. Where it would outgrow a broadcast,
-it holds the more frequent bigrams, and the levels of the others form a distributed
-table. A bigram has the same level in either place.
-
-A task scores the frequent tokens of its documents by itself. Only the other
-tokens, and bigrams that the filter leaves to the table, are joined, and none of
-these is frequent. No document and no token gathers in one task.
+A segment has one size however large the corpus is; only their number grows. So the
+filter is never whole in one place, and the same way serves every size. Documents are
+scored in batches: a batch sends each of its distinct tokens and bigrams once to their
+segments and gets counts and levels back. A token that is everywhere is one entry of
+each batch, so it is no more work than others.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupline.llm.samples import fold
-from cupline.llm.storage import land, map_batches, ship_library
+from cupline.llm.storage import land, map_batches
 from cupline.llm.words import Words, mix, word_slices
 
 HELD_OUT = 1  # fold that is never counted
-FREQUENT_SHARE = 1e-5
-FILTER_BYTES = 3 << 26  # about the largest filter that is broadcast
+PART_BYTES = 1 << 23  # text in a batch of documents, and text for each segment of the model
 LOG_BASE = 1.5  # ratio between neighbouring levels of a count
-BITS = 12  # per member
+BITS = 12  # per member of a filter
 PROBES = 6
 SMOOTHING = 50.0  # weight of the single-token probability beside the bigram counts
 _END = np.uint64(0xE2D0F7E87)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LOW = np.uint64(32)  # bits that tell the bigrams of a segment apart
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +51,23 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes, rows
 
 
+def _bigrams(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The segment and 32 more bits for each token with the one before it; each text begins after an end token."""
+    before = np.concatenate(([_END], hashes[:-1]))
+    return mix(before * _ODD + hashes) >> np.uint64(32 - width)
+
+
+def _read(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token, bigram and row of every token of the texts."""
+    tokens, bigrams, rows = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for words in word_slices(texts, lower=True):
+        hashes, row = _tokens(words)
+        tokens.append(hashes)
+        bigrams.append(_bigrams(hashes, width))
+        rows.append(row + words.first_row)
+    return np.concatenate(tokens), np.concatenate(bigrams), np.concatenate(rows)
+
+
 def _counted(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and how often each occurs (or the sum of its values)."""
     order = np.argsort(keys) if values is not None else None
@@ -64,201 +77,120 @@ def _counted(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.nda
     return keys[first], np.add.reduceat(values[order], first) if order is not None and len(keys) else ends - first
 
 
-def _count(texts: DataFrame, keys_of, name: str) -> DataFrame:
-    """Counts 64-bit keys over all texts, summed per batch before the shuffle."""
+def _segments(tokens: np.ndarray, bigrams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments of sorted keys, and where the tokens and the bigrams of each begin and end."""
+    own = tokens >> np.uint64(64 - width), bigrams >> _LOW
+    found = np.unique(np.concatenate(own))
+    return found.astype(np.int32), *(np.r_[np.searchsorted(s, found), len(s)] for s in own)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [_counted(keys_of(words)) for words in word_slices(batch["text"], lower=True)]
-            if parts:
-                keys, counts = _counted(*map(np.concatenate, zip(*parts)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], [name, "part"])
 
-    rows = map_batches(texts.select("text"), run, f"{name} long, part long")
-    return rows.groupBy(name).agg(F.sum("part").alias("count"))
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values between neighbouring edges, as binary values."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """A key for each token with the one before it; each text begins after an end token."""
-    before = np.concatenate(([_END], hashes[:-1]))
-    return mix(before * _ODD + hashes)
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *(np.frombuffer(v.as_buffer(), dtype) for v in column)])
 
 
-def _places(seed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A bit below ``sizes`` for each seed."""
-    return ((seed >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64)
+def _edges(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """Where the values of each row begin and end once they are unpacked."""
+    return np.r_[0, np.cumsum(pc.binary_length(column).to_numpy().astype(np.int64))] // np.dtype(dtype).itemsize
 
 
-def _seeds(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the probes of the members (key, level) begin, and the step to the next probe."""
+def _probes(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """The bits, below ``size``, that stand for the members (key, level)."""
     seed = mix(keys + _ODD * np.uint64(level))
-    return seed, mix(seed) | np.uint64(1)
-
-
-@dataclass
-class CountFilter:
-    """A Bloom filter of (key, level) pairs. The first ``width`` bits of a key name its segment."""
-
-    bits: np.ndarray
-    starts: np.ndarray  # first bit of each segment
-    sizes: np.ndarray  # bits in each segment
-    width: int
-    skipped: int  # levels up to this one are not in the filter
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Level of each key's count; 0 for keys that are not in the filter."""
-        found = np.zeros(len(keys), np.int64)
-        left, level = np.arange(len(keys)), 0
-        segment = (keys >> np.uint64(64 - self.width)).astype(np.int64)
-        starts, sizes = self.starts[segment], self.sizes[segment]
-        while len(left):
-            level += 1
-            seed, step = _seeds(keys[left], level)
-            for _ in range(PROBES):
-                at = starts[left] + _places(seed, sizes[left])
-                hit = np.flatnonzero(self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-                left, step = left[hit], step[hit]
-                seed = seed[hit] + step
-            found[left] = level + self.skipped
-        return found
-
-
-def build_filter(texts: DataFrame, total: int) -> tuple[CountFilter, DataFrame | None]:
-    """Counts all bigrams of texts with ``total`` tokens.
-
-    Returns the filter and, if it does not hold them all, a table (key, pair_level) of the others.
+    step = mix(seed) | np.uint64(1)
+    for _ in range(PROBES):
+        yield ((seed >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+        seed = seed + step
+
+
+def build_filter(keys: np.ndarray, counts: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """A Bloom filter of the quantised counts, as bytes, with ``bits`` for each member."""
+    levels = 1 + np.floor(np.log(counts) / math.log(LOG_BASE) + 1e-9).astype(np.int64)
+    held = np.zeros(-(-int(levels.sum()) * bits // 8) * 8 + 8, np.uint8)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for at in _probes(keys[levels >= level].astype(np.uint64), level, len(held)):
+            held[at] = 1
+    return np.packbits(held, bitorder="little")
+
+
+def levels_in(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Level of each key's count in a filter; 0 for keys that it does not hold."""
+    found, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+    while len(left):
+        level += 1
+        hit = np.ones(len(left), bool)
+        for at in _probes(keys[left].astype(np.uint64), level, len(held) * 8):
+            hit &= (held[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        left = left[hit]
+        found[left] = level
+    return found
+
+
+def train(texts: DataFrame, width: int, bits: int = BITS) -> DataFrame:
+    """The stored model, one row for each of up to 2**width segments.
+
+    Columns: segment, tokens (sorted hashes), counts, filter, total (occurrences of its
+    tokens) and distinct (number of its tokens).
     """
-    width = max(10, (total >> 20).bit_length())
-    # There are at most total / c bigrams with a count of c.
-    skipped = max(0, math.ceil(math.log(max(total, 1) * BITS / 8 / FILTER_BYTES, LOG_BASE)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sorted keys and their counts, packed in one row for each segment."""
         for batch in batches:
-            parts = [_counted(_pairs(_tokens(words)[0])) for words in word_slices(batch["text"], lower=True)]
-            if parts:
-                keys, counts = _counted(*map(np.concatenate, zip(*parts)))
-                segment = (keys >> np.uint64(64 - width)).astype(np.int32)
-                first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-                edges = np.r_[first, len(keys)]
-                packed = [_packed(keys, edges), _packed(counts.astype(np.uint32), edges)]
-                yield pa.RecordBatch.from_arrays([pa.array(segment[first]), *packed], ["segment", "keys", "counts"])
-
-    def fill(table: pa.Table) -> pa.Table:
-        keys, counts = _counted(_unpacked(table["keys"], np.uint64), _unpacked(table["counts"], np.uint32).astype(np.int64))
-        levels = 1 + np.floor(np.log(counts) / math.log(LOG_BASE) + 1e-9).astype(np.int64)
-        rare = levels <= skipped
-        held, own = keys[~rare], levels[~rare] - skipped
-        bits = np.zeros(-(-int(own.sum()) * BITS // 8) * 8 + 8, np.uint8)
-        for level in range(1, int(own.max(initial=0)) + 1):
-            seed, step = _seeds(held[own >= level], level)
-            for _ in range(PROBES):
-                bits[_places(seed, np.uint64(len(bits)))] = 1
-                seed = seed + step
-        values = [np.packbits(bits, bitorder="little"), keys[rare], levels[rare].astype(np.uint8)]
-        columns = [pa.array([v.tobytes()], pa.binary()) for v in values]
-        return pa.Table.from_arrays([table["segment"][:1], *columns], ["segment", "bits", "keys", "levels"])
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, levels in zip(batch["keys"], batch["levels"]):
-                columns = [np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(levels.as_buffer(), np.uint8).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "pair_level"])
-
-    parts = map_batches(texts.select("text"), count, "segment int, keys binary, counts binary")
-    built = parts.groupBy("segment").applyInArrow(fill, "segment int, bits binary, keys binary, levels binary")
-    if skipped:
-        built = land(built, "bigram-levels")
-    found = built.select("segment", "bits").toArrow()  # about FILTER_BYTES at most
-    bits = [np.zeros(1, np.uint8)] * (1 << width)
-    for segment, part in zip(found["segment"].to_pylist(), found["bits"]):
-        bits[segment] = np.frombuffer(part.as_buffer(), np.uint8)
-    sizes = np.array([len(b) * 8 for b in bits])
-    whole = CountFilter(np.concatenate(bits), np.cumsum(sizes) - sizes, sizes.astype(np.uint64), width, skipped)
-    return whole, map_batches(built.select("keys", "levels"), unpack, "key long, pair_level int") if skipped else None
+            tokens, bigrams, _ = _read(batch["text"], width)
+            (tokens, n), (bigrams, m) = _counted(tokens), _counted(bigrams)
+            segment, first, second = _segments(tokens, bigrams, width)
+            columns = [_packed(tokens, first), _packed(n.astype(np.uint32), first)]
+            columns += [_packed(bigrams.astype(np.uint32), second), _packed(m.astype(np.uint32), second)]
+            yield pa.RecordBatch.from_arrays([pa.array(segment), *columns], ["segment", "tokens", "n", "bigrams", "m"])
 
+    def build(parts: pa.Table) -> pa.Table:
+        tokens, counts = _counted(_unpacked(parts["tokens"], np.uint64), _unpacked(parts["n"], np.uint32).astype(np.int64))
+        pairs = _counted(_unpacked(parts["bigrams"], np.uint32), _unpacked(parts["m"], np.uint32).astype(np.int64))
+        values = [v.tobytes() for v in (tokens, counts, build_filter(*pairs, bits))]
+        columns = [*(pa.array([v], pa.binary()) for v in values), pa.array([int(counts.sum())]), pa.array([len(tokens)])]
+        return pa.Table.from_arrays([parts["segment"][:1], *columns], ["segment", "tokens", "counts", "filter", "total", "distinct"])
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """The bytes of the values between neighbouring edges, as binary values."""
-    offsets = (edges * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    parts = map_batches(texts.select("text"), count, "segment int, tokens binary, n binary, bigrams binary, m binary")
+    schema = "segment int, tokens binary, counts binary, filter binary, total long, distinct long"
+    return land(parts.groupBy("segment").applyInArrow(build, schema), "language-model")
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(v.as_buffer(), dtype) for v in column])
-
-
-@dataclass
-class Model:
-    """What a task needs: hashes (sorted) and counts of the frequent tokens, totals, and the bigrams."""
-
-    tokens: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-    bigrams: CountFilter
-
-    @property
-    def norm(self) -> float:
-        """log10 of the denominator of a single token's probability."""
-        return math.log10(self.total + 0.5 * (self.distinct + 1))
-
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each token among the frequent ones; -1 for the others."""
-        if not len(self.tokens):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
-        return np.where(self.tokens[at] == hashes, at, -1)
-
-    def parts(self, words: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Per text: tokens, frequent tokens, their summed log10(count + 0.5), and the score
-        of those whose bigram is settled. Then the columns REST of what is left to the joins.
-
-        A token's score is log10(pair + SMOOTHING * chance) - log10(count of the token before
-        + SMOOTHING). The tokens before are the text's own tokens in another order, so each
-        token is charged with its own count instead; the sum is the same.
-        """
-        hashes, row = _tokens(words)
-        word, pairs = self.ids(hashes), _pairs(hashes)
-        level = self.bigrams.levels(pairs)
-        known = word >= 0
-        open_pair = (level == 0) & (self.bigrams.skipped > 0)
-        counts = np.append(self.counts, 0).astype(np.float64)  # the last entry serves id -1
-        single = np.where(known, np.log10(counts + 0.5)[word], 0.0)
-        chance = SMOOTHING * 10 ** (np.log10(counts + 0.5) - self.norm)
-        pair = np.r_[0.0, LOG_BASE ** (np.arange(1, level.max(initial=0) + 1) - 0.5)]
-        settled = known & ~open_pair
-        scores = np.where(settled, np.log10(pair[level] + chance[word]) - np.log10(counts + SMOOTHING)[word], 0.0)
-        per_row = lambda values: np.bincount(row, values, words.rows)
-        sums = [per_row(np.ones(len(row))), per_row(known), per_row(single), per_row(scores)]
-        rest = np.flatnonzero(~settled)
-        key = np.where(open_pair[rest], pairs[rest], mix(hashes[rest] + _ODD * level[rest].astype(np.uint64)))
-        order = np.lexsort((key, row[rest]))
-        key, rest = key[order], rest[order]
-        fresh = np.r_[True, (key[1:] != key[:-1]) | (row[rest][1:] != row[rest][:-1])]
-        first = np.flatnonzero(fresh[: len(rest)])
-        at = rest[first]
-        # A frequent token brings its count along and is not looked up.
-        token = np.where(known[at], key[first], hashes[at])
-        return sums, [row[at], token, np.diff(np.r_[first, len(rest)]), key[first], level[at], counts[word[at]].astype(np.int64)]
-
-
-REST = ["row", "token", "times", "key", "level", "own_count"]
-
-
-def train(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame | None]:
-    """The broadcast part of the model, the stored table of all token counts, and
-    the table of bigrams that the filter does not hold, if any."""
-    counts = land(_count(texts, lambda words: _tokens(words)[0], "token"), "token-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("count") > FREQUENT_SHARE * total).toArrow()
-    hashes = frequent["token"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    bigrams, others = build_filter(texts, total)
-    return Model(hashes[order], frequent["count"].to_numpy()[order], total, distinct, bigrams), counts, others
-
-
-def score(docs: DataFrame) -> DataFrame:
+def _looked_up(texts: DataFrame, model: DataFrame, width: int) -> DataFrame:
+    """Counts of the distinct tokens and levels of the distinct bigrams of each batch, in the order of their hashes.
+
+    ``texts`` has the columns doc_id, text and batch. Returns batch, segment, counts and levels.
+    """
+
+    def ask(texts: pa.Table) -> pa.Table:
+        tokens, bigrams, _ = _read(texts["text"], width)
+        tokens, bigrams = np.unique(tokens), np.unique(bigrams)
+        segment, first, second = _segments(tokens, bigrams, width)
+        batch = pa.array(np.full(len(segment), texts["batch"][0].as_py(), np.int64))
+        columns = [batch, pa.array(segment), _packed(tokens, first), _packed(bigrams.astype(np.uint32), second)]
+        return pa.Table.from_arrays(columns, ["batch", "segment", "tokens", "bigrams"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        tokens, bigrams = _unpacked(asked["tokens"], np.uint64), _unpacked(asked["bigrams"], np.uint32)
+        counts, levels = np.zeros(len(tokens), np.int64), np.zeros(len(bigrams), np.uint8)
+        if known.num_rows and asked.num_rows:
+            own = _unpacked(known["tokens"], np.uint64)
+            if len(own):
+                at = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
+                counts = np.where(own[at] == tokens, _unpacked(known["counts"], np.int64)[at], 0)
+            levels = levels_in(_unpacked(known["filter"], np.uint8), bigrams)
+        columns = [_packed(counts, _edges(asked["tokens"], np.uint64)), _packed(levels, _edges(asked["bigrams"], np.uint32))]
+        return pa.Table.from_arrays([asked["batch"], asked["segment"], *columns], ["batch", "segment", "counts", "levels"])
+
+    asked = texts.groupBy("batch").applyInArrow(ask, "batch long, segment int, tokens binary, bigrams binary")
+    segments = model.select("segment", "tokens", "counts", "filter").groupBy("segment")
+    return asked.groupBy("segment").cogroup(segments).applyInArrow(answer, "batch long, segment int, counts binary, levels binary")
+
+
+def score(docs: DataFrame, bits: int = BITS) -> DataFrame:
     """log10 probabilities of every document row.
 
     The model learns from the documents outside the held-out fold. Returns
@@ -266,65 +198,37 @@ def score(docs: DataFrame) -> DataFrame:
     saw), train_tokens, base_score (single-token model) and score (bigram model).
     A null text counts as empty: it has the end token only. Repeated or null
     doc_ids give one row each; a null doc_id is never trained on. Other columns
-    are ignored.
+    are ignored. With more ``bits`` for each member, the filters give fewer bigrams
+    a level too many.
     """
-    texts = docs.select("doc_id", "text")
-    model, counts, others = train(texts.where(fold(F.col("doc_id")) != HELD_OUT))
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    sums = ["n_tokens", "n_frequent", "frequent", "partial"]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per document with its sums, and one per token or bigram left to the joins."""
-        next_row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for words in word_slices(batch["text"], lower=True):
-                own, (row, token, times, key, level, count) = shared.value.parts(words)
-                keys = next_row + np.arange(words.rows)
-                next_row += words.rows
-                ids = batch["doc_id"].slice(words.first_row, words.rows)
-                more, none = len(row), np.zeros(words.rows, np.int64)
-                spread = mix(keys.astype(np.uint64))  # a document's own row meets no token and no bigram
-                columns = [
-                    pa.array(np.r_[keys, keys[row]]),
-                    pa.array(np.r_[spread, token].view(np.int64)),
-                    pa.array(np.r_[none, times]),
-                    pa.array(np.r_[spread, key].view(np.int64)),
-                    pa.array(np.r_[none, level].astype(np.int32)),
-                    pa.array(np.r_[none, count]),
-                    pa.concat_arrays([ids, pa.nulls(more, ids.type)]),
-                    *(pa.concat_arrays([pa.array(v, pa.float64()), pa.nulls(more, pa.float64())]) for v in own),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, [*REST, "doc_id", *sums])
-
-    schema = f"row long, token long, times long, key long, level int, own_count long, doc_id {id_type}, "
-    rows = map_batches(texts, run, schema + ", ".join(f"{s} double" for s in sums))
-    level = F.col("level")
-    if others is not None:
-        rows = rows.join(others.hint("shuffle_hash"), "key", "left")
-        level = F.coalesce("pair_level", "level")
-    looked_up = F.col("own_count") == 0
-    seen = F.when(looked_up, F.coalesce("count", F.lit(0))).otherwise(F.col("own_count"))
-    pair = F.when(level > 0, F.pow(F.lit(LOG_BASE), level - 0.5)).otherwise(0.0)
-    chance = SMOOTHING * (seen + 0.5) / 10**model.norm
-    rows = (
-        rows.join(counts.hint("shuffle_hash"), "token", "left")
-        .groupBy("row")
-        .agg(
-            *(F.max(c).alias(c) for c in ["doc_id", *sums]),
-            F.sum(F.when(looked_up, F.col("times") * F.log10(seen + 0.5)).otherwise(0.0)).alias("rest"),
-            F.sum(F.when(looked_up & (seen > 0), F.col("times")).otherwise(0)).alias("n_rest"),
-            F.sum(F.col("times") * (F.log10(pair + chance) - F.log10(seen + SMOOTHING))).alias("rest_score"),
-        )
-    )
-    n = F.col("n_tokens")
-    return rows.select(
-        "doc_id",
-        F.coalesce(fold(F.col("doc_id")) == HELD_OUT, F.lit(True)).alias("held_out"),
-        n.cast("long").alias("n_tokens"),
-        (F.col("n_frequent") + F.col("n_rest")).cast("long").alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("frequent") + F.col("rest") - n * model.norm).alias("base_score"),
-        (F.col("partial") + F.col("rest_score")).alias("score"),
-    )
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    width = min(max(1, (size // PART_BYTES).bit_length()), 31)
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << width)).alias("batch")
+    texts = docs.select("doc_id", "text", batch)
+    model = train(docs.where(fold(F.col("doc_id")) != HELD_OUT), width, bits)
+    total, distinct = model.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    norm = total + 0.5 * (distinct + 1)
+
+    def rate(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        """A token's score is log10(pair + SMOOTHING * chance) - log10(count of the token before + SMOOTHING).
+
+        The tokens before are the text's own tokens in another order, so each token is
+        charged with its own count instead; the sum is the same.
+        """
+        answers = answers.sort_by("segment")
+        tokens, bigrams, row = _read(docs["text"], width)
+        count = _unpacked(answers["counts"], np.int64)[np.unique(tokens, return_inverse=True)[1]]
+        level = _unpacked(answers["levels"], np.uint8)[np.unique(bigrams, return_inverse=True)[1]]
+        pair = np.r_[0.0, LOG_BASE ** (np.arange(1, 256) - 0.5)][level]
+        per_row = lambda values: np.bincount(row, values, docs.num_rows)
+        scores = np.log10(pair + SMOOTHING * (count + 0.5) / norm) - np.log10(count + SMOOTHING)
+        whole = [np.bincount(row, minlength=docs.num_rows), per_row(count > 0).astype(np.int64)]
+        columns = [*whole, per_row(np.log10((count + 0.5) / norm)), per_row(scores)]
+        return pa.Table.from_arrays([docs["doc_id"], *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, n_known long, base_score double, score double"
+    answers = _looked_up(texts, model, width).groupBy("batch")
+    rated = texts.groupBy("batch").cogroup(answers).applyInArrow(rate, schema)
+    held_out = F.coalesce(fold(F.col("doc_id")) == HELD_OUT, F.lit(True)).alias("held_out")
+    train_tokens = F.lit(total).cast("long").alias("train_tokens")
+    return rated.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
