@@ -70,10 +70,10 @@ def shingle_ranks(docs: DataFrame, sets=shingle_sets, lower: bool = True) -> np.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RANK_BUCKETS, np.int64)
+        total = np.zeros(RANK_BUCKETS, np.int32)
         for batch in batches:
             for words in word_slices(batch["text"], lower=lower):
-                total += np.bincount(bucket_of(sets(words)[1]), minlength=RANK_BUCKETS)
+                np.add.at(total, bucket_of(sets(words)[1]), 1)
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
     total = summed(map_batches(docs.select("text"), run, "part binary"), "f4")

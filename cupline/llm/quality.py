@@ -57,7 +57,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                 left, right = bucket[pair], bucket[pair + 1]
                 for word, other in ((left, right), (right, left)):
                     for k in range(SIGNS):
-                        total += np.bincount(word * SIZE + at[other, k], sign[other, k], len(total))
+                        np.add.at(total, word * SIZE + at[other, k], sign[other, k])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
     total = summed(map_batches(docs.select("text"), run, "part binary"), "f8")
