@@ -186,9 +186,8 @@ def _originals(matrix: DataFrame) -> DataFrame:
 
     A copy has shingles of its own wherever it was changed; the text it was made from has none.
     """
-    shares = matrix.join(small_side(land(matrix.groupBy("class").count(), "shared-counts")), "class")
-    first = F.max_by(F.struct("class", "size", "at"), F.struct(F.col("count") / F.col("size"), "class"))
-    pairs = matrix.join(shares.groupBy("shingle").agg(first.alias("first")), "shingle").where("class <> first.class")
+    first = F.max_by(F.struct("class", "size", "at"), F.struct(F.col("shared") / F.col("size"), "class"))
+    pairs = matrix.join(matrix.groupBy("shingle").agg(first.alias("first")), "shingle").where("class <> first.class")
     pairs = pairs.select("first.class", "class", "first.size", "size", "first.at", "at")
     return pairs.toDF("a", "b", "size_a", "size_b", "at_a", "at_b")
 
@@ -266,12 +265,16 @@ def frequent_rows(signed: DataFrame) -> DataFrame:
 
 
 def shared_shingles(signed: DataFrame) -> DataFrame:
-    """Prefix shingles that two classes or more have, and all frequent ones: shingle, class, size and at.
+    """Prefix shingles that two classes or more have, and all frequent ones: shingle, class, size, at and shared.
 
     Rare shingles are shuffled once and looked at side by side. Frequent ones may be
-    in a third of all documents, so they are never brought together.
+    in a third of all documents, so they are never brought together. ``shared`` is the
+    number of a class's rows. Those are gathered by class, which one text bounds.
     """
-    return rare_rows(signed).where("low <> high").select(_ENTRY).union(frequent_rows(signed)).distinct()
+    rows = rare_rows(signed).where("low <> high").select(_ENTRY).union(frequent_rows(signed))
+    entries = F.collect_set(F.struct("shingle", "at")).alias("entries")
+    whole = rows.groupBy("class", "size").agg(entries)
+    return whole.select("class", "size", F.size("entries").alias("shared"), F.inline("entries")).select(*_ENTRY, "shared")
 
 
 @contextmanager
