@@ -131,21 +131,28 @@ def _signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     return map_batches(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), run, schema)
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted classes with their full shingle sets, from one text of each."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in word_slices(batch["text"], lower=True):
-                row, hashes = shingle_sets(words)
-                own = batch["class"].slice(words.first_row, words.rows)
-                yield pa.RecordBatch.from_arrays([own, hash_lists(hashes, row, words.rows)], ["class", "shingles"])
-
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted classes with one text of each."""
     one = wanted.select("class", "one.*").toDF("class", "id", "hash")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     texts = texts.join(small_side(one), texts["doc_id"].eqNullSafe(one["id"]) & (texts["text_hash"] == one["hash"]))
-    texts = texts.select("class", "text").dropDuplicates(["class"])  # a row may be repeated
-    return map_batches(texts, run, "class long, shingles array<long>")
+    return texts.select("class", "text").dropDuplicates(["class"])  # a row may be repeated
+
+
+def _overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of shingles that the texts of each pair share."""
+    for batch in batches:
+        found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+        for words in word_slices(pa.concat_arrays([batch["text_a"], batch["text_b"]]), lower=True):
+            row, hashes = shingle_sets(words)
+            found.append(((row + words.first_row) % batch.num_rows, hashes))
+        pair, hashes = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((hashes, pair))
+        pair, hashes = pair[order], hashes[order]
+        twice = (pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1])
+        overlap = np.bincount(pair[1:][twice], minlength=batch.num_rows)
+        columns = [batch[c] for c in ("a", "b", "size_a", "size_b")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(overlap)], ["a", "b", "size_a", "size_b", "overlap"])
 
 
 def _alike(overlap: Column, a: str, b: str) -> Column:
@@ -202,8 +209,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, classes: DataF
 
     Every group of shingles that only one side has takes one from the largest
     possible overlap. That settles most pairs by their maps, so few texts are
-    needed for full sets. Pairs are narrow: up to a checked number they go to the
-    sets of ``b``, which then move only once.
+    needed for full sets. Texts travel instead of sets, as they compress well. Pairs
+    are narrow: up to a checked number they go to the texts of ``b``, which then move
+    only once.
     """
     both = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     alone = lambda x, y: F.aggregate(
@@ -216,11 +224,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, classes: DataF
             map_a, map_b = (maps.toDF(c, f"map_{c}") for c in "ab")
             close = map_b.join(small_side(pairs), "b").join(map_a, "a").where(_alike(most, "size_a", "size_b"))
             close = land(close.drop("map_a", "map_b"), "close-pairs")
-    with landed_for_now(_sets(docs, classes.join(both(close), "class")), "shingle-sets") as sets:
-        set_a, set_b = (sets.toDF(c, f"set_{c}") for c in "ab")
-        overlap = F.size(F.array_intersect("set_a", "set_b"))
-        found = set_b.join(small_side(close), "b").join(set_a, "a").where(_alike(overlap, "size_a", "size_b"))
-        return land(found.select("a", "b"), "links")
+    text_a, text_b = (_texts(docs, classes.join(both(close), "class")).toDF(c, f"text_{c}") for c in "ab")
+    sizes = [F.col(c).cast("long").alias(c) for c in ("size_a", "size_b")]
+    texts = text_b.join(small_side(close), "b").join(text_a, "a").select("a", "b", *sizes, "text_a", "text_b")
+    found = map_batches(texts, _overlaps, "a long, b long, size_a long, size_b long, overlap long")
+    return land(found.where(_alike(F.col("overlap"), "size_a", "size_b")).select("a", "b"), "links")
 
 
 def _blocks(signed: DataFrame, blocks: int) -> DataFrame:
