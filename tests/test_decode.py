@@ -193,3 +193,12 @@ def test_text_after_an_object(spark):
     events = [b.replace("{", '{"payload":{"after":{', 1).replace("}", "}}}", 1) for b in bodies]
     rows = D.decode_cdc(make_log(spark, [(str(i), b) for i, b in enumerate(events)])).orderBy("key").collect()
     assert [r["reason"] for r in rows] == [None] + ["malformed"] * 4
+
+
+def test_fields_are_read_in_one_pass(spark):
+    log = make_log(spark, [("k", '{"calories":210.0,"milk":4}')])
+    frame = D.decode_strict(log)
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    row = frame.first()
+    assert (row["reason"], row["calories"], row["milk"]) == (None, 210.0, 4.0)
