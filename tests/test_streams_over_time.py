@@ -60,6 +60,15 @@ def test_join_state(spark, tmp_path):
     assert replay.join_state_report(spark, write_tables(spark, tmp_path / "none")).count() == 0
 
 
+def test_join_state_has_few_partitions(spark, tmp_path):
+    """Each step opens the whole state, so it has no more partitions than there are task slots."""
+    rows = batch.merge_feeds(spark, write_tables(spark, tmp_path, drink_feed=[("a", BODY, 0), ("a", BODY, 90 * MINUTE)]))
+    run, steps = replay._replay(spark, rows, 60 * MINUTE, False)
+    state = os.path.join(run.checkpoint("joined"), "state", "0")
+    parts = [name for name in os.listdir(state) if name.isdigit()]
+    assert steps == 2 and len(parts) <= spark.sparkContext.defaultParallelism
+
+
 def test_producer_restarts_without_repeats(spark, tmp_path):
     """A stream that is stopped and started again gives the drinks of one batch run, each once."""
     run = stream.StreamRun(str(tmp_path / "run-1"))
