@@ -8,6 +8,7 @@ from logs_for_tests import make_log, ts
 
 from cupline.operators import generate as G
 from cupline.plans import batch, menu
+from cupline.sources import logs
 from cupline.streaming import jobs as stream
 from cupline.streaming import menu as stream_menu
 from cupline.streaming import producer, replay
@@ -69,6 +70,19 @@ def test_join_state_has_few_partitions(spark, tmp_path):
     assert steps == 2 and len(parts) <= spark.sparkContext.defaultParallelism
 
 
+def test_large_logs_are_parsed_in_more_tasks(spark, tmp_path, monkeypatch):
+    """The tasks grow with the size of the log, for tables and for streams of files, and no row is lost."""
+    tables = write_tables(spark, tmp_path, drink_feed=[(f"k{i}", BODY, i) for i in range(50)])
+    monkeypatch.setattr(logs, "TASK_BYTES", 100)
+    log = logs.read_log(spark, tables, "drink_feed")
+    assert log.rdd.getNumPartitions() == logs.parse_tasks(spark, logs.table_path(tables, "drink_feed")) > 10
+    assert log.count() == 50
+    query = logs.stream_log(spark, tables, "drink_feed").writeStream.format("parquet").trigger(availableNow=True)
+    query.option("checkpointLocation", str(tmp_path / "ckpt")).start(str(tmp_path / "out")).awaitTermination()
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.count() == 50 and len(written.inputFiles()) > 10
+
+
 def test_producer_restarts_without_repeats(spark, tmp_path):
     """A stream that is stopped and started again gives the drinks of one batch run, each once."""
     run = stream.StreamRun(str(tmp_path / "run-1"))
