@@ -202,3 +202,10 @@ def test_fields_are_read_in_one_pass(spark):
     assert plan.count("from_json(") == 1
     row = frame.first()
     assert (row["reason"], row["calories"], row["milk"]) == (None, 210.0, 4.0)
+
+
+def test_generated_code_stays_short_enough_to_compile(spark):
+    """The JVM runs longer methods without compiling them, which makes decoding much slower."""
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    D.decode_strict(make_log(spark, [("k", "{}")]))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
