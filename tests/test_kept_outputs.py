@@ -12,6 +12,7 @@ from cupline.functions.exact import exact_sum
 from cupline.operators import decode as D
 from cupline.plans import batch, daily, jobs, publish
 from cupline.sources import logs
+from cupline.sources.sinks import replace_partitions
 
 DAY = 86_400_000
 HOUR = 3_600_000
@@ -111,3 +112,10 @@ def test_all_outputs_as_messages(spark, small_tables):
     drinks = D.ingest_products(records).drop("topic", "partition", "offset", "ts")
     want = batch.coconut_milk(spark, small_tables).select(drinks.columns)
     assert drinks.exceptAll(want).count() == want.exceptAll(drinks).count() == 0
+
+
+def test_kept_partitions_have_few_files(spark, tmp_path):
+    """A partition's rows come from many tasks and still go to one file."""
+    rows = spark.range(200).selectExpr("id", "id % 3 AS part").repartition(20)
+    table = spark.read.parquet(replace_partitions(rows, str(tmp_path / "kept"), "part"))
+    assert table.count() == 200 and len(table.inputFiles()) == 3
