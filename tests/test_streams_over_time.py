@@ -70,6 +70,17 @@ def test_join_state_has_few_partitions(spark, tmp_path):
     assert steps == 2 and len(parts) <= spark.sparkContext.defaultParallelism
 
 
+def test_replay_keeps_the_join_running(spark, tmp_path, monkeypatch):
+    """All steps but the last go through one run of the join, in a micro-batch each."""
+    started, append = [], stream._append
+    monkeypatch.setattr(stream, "_append", lambda *args, **options: started.append(append(*args, **options)) or started[-1])
+    drinks = [("a", BODY, i * 50 * MINUTE) for i in range(5)] + [("b", BODY, 59 * MINUTE), ("b", BODY, 61 * MINUTE)]
+    tables = write_tables(spark, tmp_path, drink_feed=drinks)
+    joined = replay.replay_in_time_order(spark, tables, 60 * MINUTE)
+    assert same_rows(joined, batch.joined_products(spark, tables).select(joined.columns))
+    assert [sum(p["numInputRows"] > 0 for p in query.recentProgress) for query in started] == [3, 1]
+
+
 def test_large_logs_are_parsed_in_more_tasks(spark, tmp_path, monkeypatch):
     """The tasks grow with the size of the log, for tables and for streams of files, and no row is lost."""
     tables = write_tables(spark, tmp_path, drink_feed=[(f"k{i}", BODY, i) for i in range(50)])
