@@ -7,7 +7,7 @@ import random
 from logs_for_tests import make_log, ts
 
 from cupline.operators import generate as G
-from cupline.plans import batch, menu
+from cupline.plans import batch, feeds, menu
 from cupline.sources import logs
 from cupline.streaming import jobs as stream
 from cupline.streaming import menu as stream_menu
@@ -119,3 +119,10 @@ def test_backlog_in_many_batches(spark, tmp_path):
     assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 6
     joined = stream._read_joined(spark, run.out("joined_products"))
     assert same_rows(joined, batch.joined_products(spark, str(tmp_path)).select(joined.columns))
+
+
+def test_late_drops_decode_the_feeds_once(spark, tmp_path, monkeypatch):
+    decoded, merged = [], feeds.merged
+    monkeypatch.setattr(feeds, "merged", lambda *args: decoded.append(args) or merged(*args))
+    assert replay.stream_late_join_drops(spark, write_tables(spark, tmp_path)).count() == 0
+    assert len(decoded) == 1
