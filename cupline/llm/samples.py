@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-MERGES = 5  # levels in which the executors add up arrays
+MERGED = 8  # arrays that one task adds up
 
 
 def fold(doc_id: Column, folds: int = 5) -> Column:
@@ -30,11 +33,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: int
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def _dealt(tasks: int, task: int, arrays: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((task % tasks, array) for array in arrays)
+
+
 def summed(rows: DataFrame, dtype: str) -> np.ndarray | None:
     """Sum of equally long arrays, one binary value in a row for each task.
 
-    Partial sums are merged on the executors, a few at a time, so the driver receives
-    no more than a few for any number of tasks.
+    Tasks merge partial sums a few at a time until one is left, so the driver receives
+    a single array for any number of tasks. None if there are no rows.
     """
     arrays = rows.rdd.map(lambda r: np.frombuffer(r[0], dtype))
-    return arrays.treeReduce(np.add, depth=MERGES) if rows.sparkSession and not arrays.isEmpty() else None
+    tasks = arrays.getNumPartitions()
+    while tasks > 1:
+        tasks = -(-tasks // MERGED)
+        arrays = arrays.mapPartitionsWithIndex(partial(_dealt, tasks)).reduceByKey(np.add, tasks).values()
+    return next(iter(arrays.collect()), None)
