@@ -5,7 +5,9 @@ import math
 import model
 import pytest
 from logs_for_tests import make_log
+from pyspark.sql import functions as F
 
+from cupline.functions import json_fields as J
 from cupline.operators import decode as D
 from cupline.plans import batch, feeds
 from cupline.schemas import ORDER_FIELDS, PRODUCT_COLUMNS, VOLUME_FIELDS
@@ -209,3 +211,17 @@ def test_generated_code_stays_short_enough_to_compile(spark):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     D.decode_strict(make_log(spark, [("k", "{}")]))
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_usual_records_are_read_in_one_pass(spark, monkeypatch):
+    """Only texts with a fault and events without an after image are parsed as a whole."""
+    never = lambda value: F.lit(None).cast("variant")
+    monkeypatch.setattr(J, "parse", never)
+    monkeypatch.setattr(J, "parse_whole", never)
+    # Made up for the test.
+    event = '{"schema": {"type": "struct"}, "payload": {"before": null, "after": {"calories": "7", "size": 1.50}}}'
+    log = make_log(spark, [("k", value) for value in (event, event + " x", event.replace('"7"', "true"))])
+    found = D.decode_cdc(log).orderBy("offset").select("reason", "calories", "size").collect()
+    assert [tuple(r) for r in found] == [(None, 7.0, "1.5"), ("malformed", 0.0, None), ("malformed", 0.0, None)]
+    drink = log.withColumn("value", F.lit('{"calories": "7", "size": 1.50}')).limit(1)
+    assert [tuple(r) for r in D.decode_strict(drink).select("reason", "calories", "size").collect()] == [(None, 7.0, "1.5")]
