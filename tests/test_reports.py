@@ -229,3 +229,8 @@ def test_off_menu_report(spark, small_tables):
             want[r["ts"].date(), name][i] += n
     rows = menu.off_menu_report(spark, small_tables).collect()
     assert {(r["day"], r["drink"]): [r["rows"], r["off_menu_rows"], r["other_calories_rows"]] for r in rows} == want
+
+
+def test_second_decoding_reads_stored_rejections(spark, small_tables):
+    judged = recovery.second_decoding(spark, small_tables)
+    assert judged.inputFiles() and not [f for f in judged.inputFiles() if small_tables in f]
