@@ -12,7 +12,7 @@ from cupline.functions.exact import exact_sum
 from cupline.operators import decode as D
 from cupline.plans import batch, daily, jobs, publish
 from cupline.sources import logs
-from cupline.sources.sinks import replace_partitions
+from cupline.sources.sinks import replace_partitions, write_parquet
 
 DAY = 86_400_000
 HOUR = 3_600_000
@@ -119,3 +119,11 @@ def test_kept_partitions_have_few_files(spark, tmp_path):
     rows = spark.range(200).selectExpr("id", "id % 3 AS part").repartition(20)
     table = spark.read.parquet(replace_partitions(rows, str(tmp_path / "kept"), "part"))
     assert table.count() == 200 and len(table.inputFiles()) == 3
+
+
+def test_folders_are_written_without_a_sort(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "id % 4 as route")
+    path = write_parquet(rows, str(tmp_path / "routes"), ["route"])
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    assert "Sort" not in runs.last().physicalPlanDescription()
+    assert spark.read.parquet(path).exceptAll(rows.selectExpr("id", "cast(route as int)")).isEmpty()
