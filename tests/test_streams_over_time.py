@@ -126,3 +126,12 @@ def test_late_drops_decode_the_feeds_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "merged", lambda *args: decoded.append(args) or merged(*args))
     assert replay.stream_late_join_drops(spark, write_tables(spark, tmp_path)).count() == 0
     assert len(decoded) == 1
+
+
+def test_join_without_idle_batches(spark, tmp_path):
+    """Made-up drinks: the join saves its state once for one batch of input."""
+    tables = write_tables(spark, tmp_path, drink_feed=[("k", BODY, 0), ("k", BODY, 60 * MINUTE)])
+    run = stream.StreamRun(str(tmp_path / "run-1"))
+    stream.run_landing(spark, tables, run)
+    stream._joined_query(spark, run)
+    assert [f for f in os.listdir(f"{run.checkpoint('joined_products')}/commits") if f.isdigit()] == ["0"]
