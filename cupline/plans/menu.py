@@ -66,8 +66,9 @@ def menu_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     A version begins when a drink appears or one of its 15 columns changes, and ends
     with the next one or a delete. Drinks that are updated all the time are compared
     hour by hour, so none of them is sorted in one task before its changes are known.
+    The events are read twice for that, so they are written once decoded.
     """
-    events = menu_events(logs.read_log(spark, tables_dir, logs.CDC_TABLE))
+    events = write_and_read(menu_events(logs.read_log(spark, tables_dir, logs.CDC_TABLE)), "menu-events")
     state = F.struct("offered", *PRODUCT_COLUMNS)
     hour = F.coalesce(F.floor(F.col("event_ms") / HOUR_MS), F.lit(-(1 << 62)))
     events = events.withColumn("state", F.when(F.col("offered"), state).otherwise(F.struct(F.lit(False).alias("offered"), *[

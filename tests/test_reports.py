@@ -60,6 +60,13 @@ def test_menu_history(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_menu_history_decodes_events_once(spark, small_tables, monkeypatch):
+    seen, with_carry = [], menu.with_carry
+    monkeypatch.setattr(menu, "with_carry", lambda rows, *rest: seen.extend(rows.inputFiles()) or with_carry(rows, *rest))
+    menu.menu_history(spark, small_tables)
+    assert seen and not [f for f in seen if small_tables in f]
+
+
 def test_menu_history_ends_in_the_menu(spark, small_tables):
     history, now = menu.menu_history(spark, small_tables), menu.current_menu(spark, small_tables)
     current = history.where("is_current").select("id", *PRODUCT_COLUMNS)
